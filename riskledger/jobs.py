@@ -41,7 +41,14 @@ from riskledger.operators.state import (
 )
 from riskledger.plans.daily import ACTIVITY_SCHEMA, RISK_SCHEMA, DailyJob
 from riskledger.session import workspace
-from riskledger.sinks.files import json_line, read_lines, read_report_csv, write_lines, write_report_csv
+from riskledger.sinks.files import (
+    json_line,
+    read_day_lines,
+    read_lines,
+    read_report_csv,
+    write_lines,
+    write_report_csv,
+)
 from riskledger.sources import feeds
 from riskledger.sources.tables import STATE_TABLES, day_range, read_table, select_days
 
@@ -470,8 +477,7 @@ def extract_request_log(spark: SparkSession, tables_dir: str, days=None,
     kept = stability.keep_request_lines(log)
     path = f"{out_dir or workspace(spark, 'request_log')}/request_log"
     write_lines(kept, path, partition_by=["dt"])
-    back = spark.read.schema("line string, dt int").text(path)
-    return back.select("dt", F.col("value").alias("line")) if "value" in back.columns else back.select("dt", "line")
+    return read_day_lines(spark, path)
 
 
 def export_endpoint_jsonl(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -2,6 +2,7 @@
 
 from riskledger.sinks.files import (
     json_line,
+    read_day_lines,
     read_lines,
     read_report_csv,
     write_lines,
@@ -11,6 +12,7 @@ from riskledger.sinks.files import (
 
 __all__ = [
     "json_line",
+    "read_day_lines",
     "read_lines",
     "read_report_csv",
     "write_lines",

@@ -43,6 +43,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def read_day_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text written with one folder per day (dt=...), as (dt, line); empty when nothing was written."""
+    back = spark.read.text(path)
+    if "dt" not in back.columns:
+        return spark.createDataFrame([], "dt int, line string")
+    return back.select(F.col("dt").cast("int").alias("dt"), F.col("value").alias("line"))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Parquet table, replacing any earlier write at path."""
     writer = df.write.mode("overwrite")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
@@ -69,3 +69,15 @@ def day_start_ms(report_dt: Column, days_back: int, time_zone: str) -> Column:
 def epoch_day(ts_ms: Column) -> Column:
     """UTC day number (days since 1970-01-01) of an epoch-ms time, floored."""
     return ((ts_ms - F.pmod(ts_ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).cast("long")
+
+
+def compute_once(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Select columns so that later filters cannot re-evaluate their expressions.
+
+    Catalyst pushes a filter below a projection by inlining the projected
+    expressions into the condition; for an expensive expression such as a
+    JSON parse that means evaluating it again for the filter. Producing the
+    columns through a one-element inline (a generator) keeps them computed
+    exactly once per row, and filters on them are applied afterwards.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))

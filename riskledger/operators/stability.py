@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.config import DEFAULT, Settings
-from riskledger.functions.columns import is_blank
+from riskledger.functions.columns import compute_once, is_blank
 
 # Substrings a log line must contain to be a usable request line.
 REQUEST_MARKERS = ("reqUri=", "cost=", '"organization":', '"os":')
@@ -74,10 +74,10 @@ def parse_request_lines(log: DataFrame) -> DataFrame:
         .when(short & ~json_ok, F.lit("bad_json"))
         .otherwise(F.lit("ok"))
     )
-    return lines.select(
-        "dt", "line", uri.alias("uri"), organization.alias("organization"),
+    return compute_once(lines, [
+        F.col("dt"), F.col("line"), uri.alias("uri"), organization.alias("organization"),
         cost.alias("cost"), reason.alias("reason"),
-    )
+    ])
 
 
 def read_requests(log: DataFrame) -> DataFrame:

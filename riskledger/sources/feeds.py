@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from riskledger.config import DEFAULT, Settings
 from riskledger.functions.columns import (
     clean_id,
+    compute_once,
     flag_is_one,
     integer_or_null,
     is_blank,
@@ -164,11 +165,11 @@ def parse_feed_lines(lines: DataFrame, settings: Settings = DEFAULT) -> DataFram
         )
         .otherwise(F.lit("kept"))
     )
-    return df.select(
-        "source",
-        "dt",
-        "file_name",
-        "line",
+    return compute_once(df, [
+        F.col("source"),
+        F.col("dt"),
+        F.col("file_name"),
+        F.col("line"),
         reason.alias("reason"),
         raw_org.alias("organization"),
         ts_ms.alias("ts_ms"),
@@ -184,7 +185,7 @@ def parse_feed_lines(lines: DataFrame, settings: Settings = DEFAULT) -> DataFram
         ),
         F.when(is_ae, flag_is_one(_feature(f, "profile.phone_i_histo_black"))).alias("phone_black"),
         F.when(is_captcha, j["step"]).alias("step"),
-    )
+    ])
 
 
 def kept_events(parsed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskledger.config import DEFAULT, LEGACY, LEGACY_PROXY_TTL_MS, Settings
+from riskledger.functions.columns import is_placeholder
 from riskledger.operators import quality, reports, stability
 from riskledger.operators.observations import entity_observations as _observations_of
 from riskledger.operators.state import (
@@ -50,17 +51,51 @@ from riskledger.sinks.files import (
     write_report_csv,
 )
 from riskledger.sources import feeds
-from riskledger.sources.tables import STATE_TABLES, day_range, read_table, select_days
+from riskledger.sources.tables import STATE_TABLES, day_range, kind_column, read_table, select_days
 
 # ----------------------------------------------------------------------------- inputs
 
 
-def stored_state(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """The delivered snapshot tables as one clean long state table."""
-    t = {k: read_table(spark, tables_dir, name) for k, name in STATE_TABLES.items()}
+def stored_state(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT,
+                 day: int | None = None) -> DataFrame:
+    """The delivered snapshot tables as one clean long state table.
+
+    With `day`, only that snapshot is read: the dt predicate reaches the
+    Parquet scans (and prunes dt partitions in a partitioned store) before
+    any shuffle.
+    """
+    t = {}
+    for kind, name in STATE_TABLES.items():
+        df = read_table(spark, tables_dir, name)
+        t[kind] = df.where(F.col("dt") == F.lit(day)) if day is not None else df
     return _convert_state(t["smid"], t["tokenid"], t["ip"], t["phone"], settings)
 
 
+def _snapshot_dts(spark: SparkSession, tables_dir: str, settings: Settings) -> DataFrame:
+    """dt of every stored row that survives conversion (a narrow scan, no shuffle of rows)."""
+    days = None
+    for kind, name in STATE_TABLES.items():
+        df = read_table(spark, tables_dir, name)
+        ok = F.col("organization").isNotNull() & ~is_placeholder(F.col(kind_column(kind)), settings.placeholders)
+        d = df.where(ok).select("dt")
+        days = d if days is None else days.unionByName(d)
+    return days
+
+
+def snapshot_days(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> list[int]:
+    """Days that hold a stored snapshot (one value per day)."""
+    rows = _snapshot_dts(spark, tables_dir, settings).distinct().collect()
+    return sorted(int(r["dt"]) for r in rows if r["dt"] is not None)
+
+
+def snapshot_day_on_or_before(spark: SparkSession, tables_dir: str, day: int,
+                              settings: Settings = DEFAULT) -> int | None:
+    """Newest stored snapshot day not after `day`, or None."""
+    newest = _snapshot_dts(spark, tables_dir, settings).where(F.col("dt") <= F.lit(day))
+    found = newest.agg(F.max("dt")).first()[0]
+    return None if found is None else int(found)
+
+
 def newest_snapshot_day(spark: SparkSession, tables_dir: str) -> int:
     """Newest dt among the delivered snapshot tables."""
     days = None
@@ -102,13 +137,17 @@ def observations(spark: SparkSession, tables_dir: str, days=None,
 
 
 def _state_at(spark, tables_dir, report_date, settings=DEFAULT) -> tuple[DataFrame, int]:
+    """Stored state as of report_date (default: the newest snapshot), reading one snapshot."""
     day = report_date if report_date is not None else newest_snapshot_day(spark, tables_dir)
-    return _state_as_of(stored_state(spark, tables_dir, settings), day), day
+    found = snapshot_day_on_or_before(spark, tables_dir, day, settings)
+    if found is None:
+        return stored_state(spark, tables_dir, settings).where(F.lit(False)), day
+    return stored_state(spark, tables_dir, settings, found), day
 
 
 def _rebuilt(spark, tables_dir, day, settings) -> tuple[DataFrame, int]:
     day = day if day is not None else _last_feed_day(spark, tables_dir)
-    snapshot = _state_as_of(stored_state(spark, tables_dir, settings), day)
+    snapshot, _ = _state_at(spark, tables_dir, day, settings)
     obs = observations(spark, tables_dir, None, settings)
     return _rebuild_state(snapshot, obs, day, settings), day
 
@@ -345,7 +384,8 @@ def report_law_check(spark: SparkSession, tables_dir: str, report_date: int | No
 
 def _daily_job(spark, tables_dir, out_dir, settings=DEFAULT, job="daily") -> DailyJob:
     root = out_dir or workspace(spark, job)
-    return DailyJob(spark, tables_dir, root, stored_state(spark, tables_dir, settings), settings)
+    return DailyJob(spark, tables_dir, root, stored_state(spark, tables_dir, settings), settings,
+                    base_days=snapshot_days(spark, tables_dir, settings))
 
 
 def run_daily(spark: SparkSession, tables_dir: str, day: int | None = None,

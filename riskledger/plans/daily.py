@@ -79,18 +79,19 @@ class DailyJob:
     """Daily state and report job over raw feed tables, writing under `root`.
 
     base_state: the stored snapshots the chain starts from (long state form,
-    for example convert_state of the delivered snapshot tables).
+    for example convert_state of the delivered snapshot tables); base_days,
+    when known, lists its days so they need not be computed from it.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str, base_state: DataFrame,
-                 settings: Settings = DEFAULT):
+                 settings: Settings = DEFAULT, base_days: list[int] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.root = root.rstrip("/")
         self.base_state = base_state
         self.settings = settings
         self.store = SnapshotStore(spark, self.root)
-        self._base_days: list[int] | None = None
+        self._base_days = sorted(base_days) if base_days is not None else None
 
     # ------------------------------------------------------------------ inputs
     def base_days(self) -> list[int]:

@@ -23,6 +23,11 @@ STATE_TABLES = {
 }
 
 
+def kind_column(kind: str) -> str:
+    """Identifier column of a stored snapshot table of that kind."""
+    return kind
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -85,24 +85,55 @@ def state_as_of(state: DataFrame, day: int) -> DataFrame:
     return eligible.join(F.broadcast(newest), F.col("dt") == F.col("_as_of")).select(*STATE_COLUMNS)
 
 
+def _os_codes(settings: Settings) -> list[str]:
+    """OS values in ascending order; an observation's OS code is its position + 1 (NULL is 0)."""
+    return sorted(settings.mobile_os)
+
+
 def daily_delta(observations: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """One row per (dt, organization, kind, entity_id): the day's latest time with its values.
 
     The latest observation decides the OS and, under daily_flag="latest", the
-    flag; equal times prefer flag 1 and then "ios". With no time at all, flag 1
-    (and "ios") win if any observation has them. Under daily_flag="any" the
-    flag is 1 when any observation of the day is flagged.
+    flag; equal times prefer flag 1 and then the greater OS ("ios" over
+    "android"). With no time at all, flag 1 (and "ios") win if any observation
+    has them. Under daily_flag="any" the flag is 1 when any observation of the
+    day is flagged.
+
+    The ordering key (time, flag, OS) is packed into one exact decimal so the
+    reduction is a hash aggregation with map-side combining: a key seen
+    millions of times in a day is collapsed before it is shuffled.
+    Observation OS values must be NULL or one of settings.mobile_os, which the
+    feed parser guarantees.
     """
-    latest = F.max(F.struct("ts_ms", "is_black", "os")).alias("_m")
-    aggs = [latest]
+    names = _os_codes(settings)
+    width = len(names) + 1
+    os_code = F.lit(0)
+    for i, name in enumerate(names):
+        os_code = F.when(F.col("os") == F.lit(name), F.lit(i + 1)).otherwise(os_code)
+    code = F.col("is_black").cast("int") * F.lit(width) + os_code
+    step = 2 * width
+    packed = F.when(
+        F.col("ts_ms").isNotNull(),
+        F.col("ts_ms").cast("decimal(38,0)") * F.lit(step) + code,
+    )
+    aggs = [
+        F.max(packed).alias("_p"),
+        F.max(F.when(F.col("ts_ms").isNull(), code)).alias("_c"),
+    ]
     if settings.daily_flag == "any":
         aggs.append(F.max("is_black").alias("_any"))
     grouped = observations.groupBy("dt", *KEY).agg(*aggs)
-    flag = F.col("_any") if settings.daily_flag == "any" else F.col("_m.is_black")
+    ts = F.floor(F.col("_p") / F.lit(step))
+    best = F.coalesce((F.col("_p") - ts * F.lit(step)).cast("int"), F.col("_c"))
+    flag_code = F.floor(best / F.lit(width)).cast("int")
+    os_of = F.lit(None).cast("string")
+    for i, name in enumerate(names):
+        os_of = F.when(best % F.lit(width) == F.lit(i + 1), F.lit(name)).otherwise(os_of)
+    flag = F.col("_any") if settings.daily_flag == "any" else flag_code
     return grouped.select(
         "dt", *KEY,
-        F.col("_m.ts_ms").alias("ts_ms"),
-        F.col("_m.os").alias("os"),
+        ts.cast("long").alias("ts_ms"),
+        os_of.alias("os"),
         flag.cast("int").alias("is_black"),
     )
 

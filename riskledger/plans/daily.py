@@ -185,9 +185,10 @@ class DailyJob:
         days = day_range(first, last)
         previous = self.previous_state(first, allow_gap)
         deltas = self._write_deltas(days)
+        marked = set(self.store.markers())
         for day in days:
             state = merge_state(previous, deltas.where(F.col("dt") == F.lit(day)), day)
-            self.store.write(state, day)
+            self.store.write(state, day, known_unmarked=day not in marked)
             previous = self.store.read(day)
         if reports:
             self.write_reports(days)

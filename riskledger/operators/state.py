@@ -68,6 +68,11 @@ def convert_state(device: DataFrame, token: DataFrame, ip: DataFrame, phone: Dat
         F.when(F.col("is_black") == 1, F.lit(1)).otherwise(F.lit(0)).alias("is_black"),
     )
     best = F.max(F.struct("last_active_ms", "is_black", "os")).alias("_m")
+    # Partition by identifier, not by tenant: the de-duplication (keyed by
+    # tenant and identifier) needs no further shuffle, and neither does a
+    # later fold of each identifier across tenants (the overall report
+    # counts), so a report shuffles the stored state once.
+    rows = rows.repartition("dt", "kind", "entity_id")
     return rows.groupBy("dt", *KEY).agg(best).select(
         *KEY,
         F.col("_m.last_active_ms").alias("last_active_ms"),

@@ -190,11 +190,39 @@ def merge_state(previous: DataFrame, deltas: DataFrame, day: int,
     return merged.select(*out)
 
 
+def merge_day(previous: DataFrame, delta: DataFrame, day: int) -> DataFrame:
+    """Upsert one day's delta into a previous state, giving state at day.
+
+    Same result as merge_state for a single day, for inputs that are unique
+    on the key (a state and a daily delta always are). Written as a full
+    outer join on the key instead of a union: when `previous` is a snapshot
+    stored bucketed by the key (SnapshotStore), its scan already has the
+    join's partitioning, so only the day's delta is shuffled and the state,
+    by far the larger side, is read in place.
+    """
+    old = previous.select(
+        *KEY, F.col("last_active_ms").alias("_old_ts"), F.col("os").alias("_old_os"),
+        F.col("is_black").alias("_old_flag"),
+    )
+    new = delta.select(
+        *KEY, F.col("ts_ms").alias("_new_ts"), F.col("os").alias("_new_os"),
+        F.col("is_black").alias("_new_flag"),
+    )
+    joined = old.join(new, list(KEY), "full")
+    return joined.select(
+        *KEY,
+        F.greatest("_old_ts", "_new_ts").alias("last_active_ms"),
+        F.coalesce("_old_os", "_new_os").alias("os"),
+        F.greatest("_old_flag", "_new_flag").cast("int").alias("is_black"),
+        F.lit(day).cast("int").alias("dt"),
+    )
+
+
 def advance_state(previous: DataFrame, observations: DataFrame, day: int,
                   settings: Settings = DEFAULT) -> DataFrame:
     """Previous state plus the observations of feed day `day` give the state at `day`."""
     day_obs = observations.where(F.col("dt") == F.lit(day))
-    return merge_state(previous, daily_delta(day_obs, settings), day)
+    return merge_day(previous, daily_delta(day_obs, settings), day)
 
 
 def rebuild_state(snapshot: DataFrame, observations: DataFrame, day: int,

@@ -8,7 +8,8 @@ backfill: the same for a range of days, in date order. The feeds of the
 whole range are parsed and reduced to daily deltas in one pass (one shuffle
 keyed by day and entity, partially aggregated), written once, and then each
 day's merge reads only its own small delta and the previous snapshot. The
-reports of all days come out of one job over the written snapshots.
+previous snapshot is a bucketed table, so the merge join shuffles only the
+delta. The reports of all days come out of one job over the written snapshots.
 
 resume / reprocess: restart from the newest complete snapshot, or recompute a
 corrected day and every later one, reusing backfill.
@@ -36,7 +37,7 @@ from riskledger.operators.reports import (
     risk_columns,
     risk_report_rows,
 )
-from riskledger.operators.state import daily_delta, merge_state
+from riskledger.operators.state import daily_delta, merge_day
 from riskledger.plans.store import SnapshotStore
 from riskledger.sinks.files import CSV_EXACT
 from riskledger.sources.feeds import all_feed_lines, kept_events, parse_feed_lines
@@ -158,7 +159,7 @@ class DailyJob:
         parsed = self._parsed([day]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             observations = entity_observations(kept_events(parsed), self.settings)
-            state = merge_state(previous, daily_delta(observations, self.settings), day)
+            state = merge_day(previous, daily_delta(observations, self.settings), day)
             self.store.write(state, day)
             self.write_rejects(parsed)
         finally:
@@ -187,7 +188,7 @@ class DailyJob:
         deltas = self._write_deltas(days)
         marked = set(self.store.markers())
         for day in days:
-            state = merge_state(previous, deltas.where(F.col("dt") == F.lit(day)), day)
+            state = merge_day(previous, deltas.where(F.col("dt") == F.lit(day)), day)
             self.store.write(state, day, known_unmarked=day not in marked)
             previous = self.store.read(day)
         if reports:

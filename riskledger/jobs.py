@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from riskledger.config import DEFAULT, LEGACY, LEGACY_PROXY_TTL_MS, Settings
 from riskledger.functions.columns import is_placeholder
-from riskledger.operators import quality, reports, stability
+from riskledger.operators import quality, reports, signals, stability
 from riskledger.operators.observations import entity_observations as _observations_of
 from riskledger.operators.state import (
     convert_state as _convert_state,
@@ -297,6 +297,14 @@ def flagged_entity_list(spark: SparkSession, tables_dir: str, report_date: int |
     return flagged_entities(state, reports.window_start_ms(day, window, settings))
 
 
+def shared_identifiers(spark: SparkSession, tables_dir: str, report_date: int | None = None,
+                       window: str = "30d", min_tenants: int = 2,
+                       settings: Settings = DEFAULT) -> DataFrame:
+    """Devices, IPs and phones active under at least min_tenants tenants in a window."""
+    state, day = _state_at(spark, tables_dir, report_date, settings)
+    return signals.shared_identifiers(state, day, window, min_tenants, settings=settings)
+
+
 # ----------------------------------------------------------------------------- reports
 
 
@@ -504,6 +512,13 @@ def stability_report_by_day(spark: SparkSession, tables_dir: str,
     return stability.stability_report_by_day(flagged, settings)
 
 
+def stability_latency_percentiles(spark: SparkSession, tables_dir: str, days=None,
+                                  accuracy: int = 10_000,
+                                  settings: Settings = DEFAULT) -> DataFrame:
+    """p50/p95/p99 latency per endpoint and tenant, and per endpoint over all tenants."""
+    return stability.latency_percentiles(_requests(spark, tables_dir, days), accuracy, settings)
+
+
 def unmatched_endpoints(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Request paths without a timeout entry, with requests, tenants and largest cost."""
     return stability.unmatched_endpoints(_requests(spark, tables_dir), _thresholds(spark, tables_dir),

@@ -166,6 +166,45 @@ def stability_report_by_day(flagged: DataFrame, settings: Settings = DEFAULT) ->
     return stability_rows(flagged, by_day=True, settings=settings).drop("_overall")
 
 
+# Latency percentiles reported per endpoint: median and the two tail points.
+LATENCY_PERCENTILES = (0.5, 0.95, 0.99)
+
+
+def latency_percentiles(requests: DataFrame, accuracy: int = 10_000,
+                        settings: Settings = DEFAULT) -> DataFrame:
+    """p50, p95 and p99 latency per (URI, tenant) and per URI (the overall label).
+
+    Mean latency hides a heavy tail; these show it. Computed with
+    percentile_approx: every task keeps a bounded summary per group and the
+    summaries merge after the shuffle, so an endpoint carrying a quarter of
+    all traffic needs no more memory than a small one and no group is ever
+    collected. Each value is an observed latency whose rank is within
+    n / accuracy of the exact rank (exact while a group has fewer than about
+    accuracy / 2 requests). event_cnt counts every request, as in the
+    stability report; requests without a latency are not ranked.
+    """
+    q = F.percentile_approx("cost", list(LATENCY_PERCENTILES), accuracy)
+    grouped = requests.groupingSets([["uri", "organization"], ["uri"]], "uri", "organization").agg(
+        F.count("*").alias("event_cnt"),
+        F.count("cost").alias("timed_cnt"),
+        q.alias("_q"),
+        F.max("cost").alias("max_time_consuming"),
+        F.grouping("organization").alias("_g"),
+    )
+    overall = F.col("_g") == 1
+    names = [f"p{round(p * 100)}_time_consuming" for p in LATENCY_PERCENTILES]
+    return grouped.select(
+        F.col("uri").alias("URI"),
+        F.when(overall, F.lit(settings.overall_label)).otherwise(F.col("organization")).alias(
+            "organization"
+        ),
+        F.col("event_cnt").cast("bigint").alias("event_cnt"),
+        F.col("timed_cnt").cast("bigint").alias("timed_cnt"),
+        *[F.col("_q")[i].alias(n) for i, n in enumerate(names)],
+        "max_time_consuming",
+    )
+
+
 def unmatched_endpoints(requests: DataFrame, thresholds: Thresholds,
                         settings: Settings = DEFAULT) -> DataFrame:
     """Request paths with no exactly equal timeout entry, with their traffic."""

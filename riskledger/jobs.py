@@ -71,41 +71,57 @@ def stored_state(spark: SparkSession, tables_dir: str, settings: Settings = DEFA
     return _convert_state(t["smid"], t["tokenid"], t["ip"], t["phone"], settings)
 
 
-def _snapshot_dts(spark: SparkSession, tables_dir: str, settings: Settings) -> DataFrame:
-    """dt of every stored row that survives conversion (a narrow scan, no shuffle of rows)."""
+def _stored_days(spark: SparkSession, tables_dir: str) -> list[int]:
+    """Every dt present in the snapshot tables (a one-column scan; one value per day)."""
     days = None
+    for name in STATE_TABLES.values():
+        d = read_table(spark, tables_dir, name).select("dt")
+        days = d if days is None else days.unionByName(d)
+    return sorted(int(r["dt"]) for r in days.distinct().collect() if r["dt"] is not None)
+
+
+def _has_state_rows(spark: SparkSession, tables_dir: str, day: int, settings: Settings) -> bool:
+    """Whether any stored row of `day` survives conversion; reads that day only, stops at one."""
     for kind, name in STATE_TABLES.items():
-        df = read_table(spark, tables_dir, name)
+        df = read_table(spark, tables_dir, name).where(F.col("dt") == F.lit(day))
         ok = F.col("organization").isNotNull() & ~is_placeholder(F.col(kind_column(kind)), settings.placeholders)
-        d = df.where(ok).select("dt")
-        days = d if days is None else days.unionByName(d)
-    return days
+        if df.where(ok).limit(1).count() > 0:
+            return True
+    return False
 
 
 def snapshot_days(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> list[int]:
-    """Days that hold a stored snapshot (one value per day)."""
-    rows = _snapshot_dts(spark, tables_dir, settings).distinct().collect()
+    """Days that hold a stored snapshot (one value per day), in one scan of all days."""
+    days = None
+    for kind, name in STATE_TABLES.items():
+        df = read_table(spark, tables_dir, name)
+        ok = F.col("organization").isNotNull() & ~is_placeholder(F.col(kind_column(kind)), settings.placeholders)
+        d = df.where(ok).select("dt")
+        days = d if days is None else days.unionByName(d)
+    rows = days.distinct().collect()
     return sorted(int(r["dt"]) for r in rows if r["dt"] is not None)
 
 
 def snapshot_day_on_or_before(spark: SparkSession, tables_dir: str, day: int,
-                              settings: Settings = DEFAULT) -> int | None:
-    """Newest stored snapshot day not after `day`, or None."""
-    newest = _snapshot_dts(spark, tables_dir, settings).where(F.col("dt") <= F.lit(day))
-    found = newest.agg(F.max("dt")).first()[0]
-    return None if found is None else int(found)
+                              settings: Settings = DEFAULT, stored: list[int] | None = None) -> int | None:
+    """Newest stored snapshot day not after `day`, or None.
+
+    Candidate days come from a scan of the dt column alone; each candidate,
+    newest first, is then probed with a read pruned to that day.
+    """
+    stored = stored if stored is not None else _stored_days(spark, tables_dir)
+    for d in sorted((d for d in stored if d <= day), reverse=True):
+        if _has_state_rows(spark, tables_dir, d, settings):
+            return d
+    return None
 
 
 def newest_snapshot_day(spark: SparkSession, tables_dir: str) -> int:
     """Newest dt among the delivered snapshot tables."""
-    days = None
-    for name in STATE_TABLES.values():
-        d = read_table(spark, tables_dir, name).select("dt")
-        days = d if days is None else days.unionByName(d)
-    day = days.agg(F.max("dt")).first()[0]
-    if day is None:
+    days = _stored_days(spark, tables_dir)
+    if not days:
         raise ValueError("the snapshot tables hold no rows")
-    return int(day)
+    return days[-1]
 
 
 def feed_days(spark: SparkSession, tables_dir: str) -> list[int]:
@@ -138,8 +154,14 @@ def observations(spark: SparkSession, tables_dir: str, days=None,
 
 def _state_at(spark, tables_dir, report_date, settings=DEFAULT) -> tuple[DataFrame, int]:
     """Stored state as of report_date (default: the newest snapshot), reading one snapshot."""
-    day = report_date if report_date is not None else newest_snapshot_day(spark, tables_dir)
-    found = snapshot_day_on_or_before(spark, tables_dir, day, settings)
+    stored = _stored_days(spark, tables_dir)
+    if report_date is not None:
+        day = report_date
+    elif stored:
+        day = stored[-1]
+    else:
+        raise ValueError("the snapshot tables hold no rows")
+    found = snapshot_day_on_or_before(spark, tables_dir, day, settings, stored)
     if found is None:
         return stored_state(spark, tables_dir, settings).where(F.lit(False)), day
     return stored_state(spark, tables_dir, settings, found), day

@@ -225,15 +225,45 @@ def advance_state(previous: DataFrame, observations: DataFrame, day: int,
     return merge_day(previous, daily_delta(day_obs, settings), day)
 
 
+def fold_days(deltas: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Daily deltas of many days folded to one row per key, in the delta schema.
+
+    ts_ms is the latest time, is_black is 1 when any day flagged the key, and
+    the OS is the one of the earliest day that has one (dt is the newest day).
+    Delta OS values are NULL or one of settings.mobile_os, so the first OS is
+    a packed (day, OS code) minimum and the fold is a hash aggregation.
+    """
+    names = _os_codes(settings)
+    width = len(names) + 1
+    os_code = F.lit(0)
+    for i, name in enumerate(names):
+        os_code = F.when(F.col("os") == F.lit(name), F.lit(i + 1)).otherwise(os_code)
+    first = F.when(os_code > 0, F.col("dt").cast("long") * F.lit(width) + os_code)
+    folded = deltas.groupBy(*KEY).agg(
+        F.max("dt").alias("dt"),
+        F.max("ts_ms").alias("ts_ms"),
+        F.max("is_black").alias("is_black"),
+        F.min(first).alias("_first"),
+    )
+    os_of = F.lit(None).cast("string")
+    for i, name in enumerate(names):
+        os_of = F.when(F.col("_first") % F.lit(width) == F.lit(i + 1), F.lit(name)).otherwise(os_of)
+    return folded.select(
+        "dt", *KEY, "ts_ms", os_of.alias("os"), F.col("is_black").cast("int").alias("is_black"),
+    )
+
+
 def rebuild_state(snapshot: DataFrame, observations: DataFrame, day: int,
                   settings: Settings = DEFAULT) -> DataFrame:
     """State at `day` in one pass over a stored snapshot and every feed day up to `day`.
 
     Equals walking advance_state day by day: the daily reduction keeps each
-    day's own latest-event flag, and the fold over days is a maximum.
+    day's own latest-event flag, and the fold over days is a maximum. Both
+    reductions are hash aggregations; the folded keys then meet the snapshot
+    in one key join, as in a daily merge.
     """
     obs = observations.where(F.col("dt") <= F.lit(day))
-    return merge_state(snapshot, daily_delta(obs, settings), day)
+    return merge_day(snapshot, fold_days(daily_delta(obs, settings), settings), day)
 
 
 def state_changes(previous: DataFrame, observations: DataFrame, day: int,

@@ -7,11 +7,12 @@ day `dt`:
 
 Keys never expire, last_active_ms and is_black only rise, and a device's OS
 never changes once stored. Each of these is a max / first-by-day fold, so a
-day-by-day chain and a one-pass rebuild over all days give the same rows. The
-merge is written as union + group-by rather than a full outer join: one
-shuffle keyed by the entity, with map-side partial aggregation, so a key seen
-millions of times in a day (an emulator device id, a shared proxy IP) is
-collapsed before it is shuffled.
+day-by-day chain and a one-pass rebuild over all days give the same rows. A
+day's observations are first reduced to one row per key with a hash
+aggregation (map-side partial aggregation collapses a key seen millions of
+times in a day, such as an emulator device id or a shared proxy IP, before
+the shuffle); the reduced day then meets the previous state in one full
+outer join on the key, which reads a bucketed snapshot without shuffling it.
 """
 
 from __future__ import annotations
@@ -151,43 +152,30 @@ def daily_any_risk(observations: DataFrame) -> DataFrame:
     ).select("dt", *KEY, "ts_ms", "is_black")
 
 
-def merge_state(previous: DataFrame, deltas: DataFrame, day: int,
-                keep_previous: bool = False) -> DataFrame:
+def merge_state(previous: DataFrame, deltas: DataFrame, day: int) -> DataFrame:
     """Upsert daily deltas (of one or many days) into a previous state, giving state at day.
 
     last_active_ms is the maximum of all times (NULLs ignored); is_black is 1
     when the stored flag or any day's flag is 1; the OS is the stored one when
-    set, else the one of the earliest day that has one. With keep_previous the
-    stored values come along as prev_* columns and `_had_prev` marks stored keys.
+    set, else the one of the earliest day that has one. This general form
+    also tolerates repeated keys in either input; the jobs use the cheaper
+    merge_day and fold_days, which give the same rows on unique inputs.
     """
     old = previous.select(
-        *KEY, F.col("last_active_ms").alias("_ts"), "os", "is_black",
-        F.lit(0).alias("_rank"), F.lit(1).alias("_prev"),
+        *KEY, F.col("last_active_ms").alias("_ts"), "os", "is_black", F.lit(0).alias("_rank"),
     )
     new = deltas.select(
-        *KEY, F.col("ts_ms").alias("_ts"), "os", "is_black",
-        F.col("dt").alias("_rank"), F.lit(0).alias("_prev"),
+        *KEY, F.col("ts_ms").alias("_ts"), "os", "is_black", F.col("dt").alias("_rank"),
     )
     rows = old.unionByName(new)
     first_os = F.min(F.when(F.col("os").isNotNull(), F.struct("_rank", "os"))).alias("_os")
-    aggs = [F.max("_ts").alias("last_active_ms"), first_os, F.max("is_black").alias("is_black")]
-    if keep_previous:
-        was = F.col("_prev") == 1
-        aggs += [
-            F.max(F.when(was, F.col("_ts"))).alias("prev_last_active_ms"),
-            F.max(F.when(was, F.col("is_black"))).alias("prev_is_black"),
-            F.min(F.when(was, F.col("os"))).alias("prev_os"),
-            F.max("_prev").alias("_had_prev"),
-        ]
-    merged = rows.groupBy(*KEY).agg(*aggs)
-    out = [
+    merged = rows.groupBy(*KEY).agg(
+        F.max("_ts").alias("last_active_ms"), first_os, F.max("is_black").alias("is_black")
+    )
+    return merged.select(
         *KEY, "last_active_ms", F.col("_os.os").alias("os"),
         F.col("is_black").cast("int").alias("is_black"), F.lit(day).cast("int").alias("dt"),
-    ]
-    if keep_previous:
-        out += ["prev_last_active_ms", F.col("prev_is_black").cast("int").alias("prev_is_black"),
-                "prev_os", "_had_prev"]
-    return merged.select(*out)
+    )
 
 
 def merge_day(previous: DataFrame, delta: DataFrame, day: int) -> DataFrame:
@@ -268,21 +256,39 @@ def rebuild_state(snapshot: DataFrame, observations: DataFrame, day: int,
 
 def state_changes(previous: DataFrame, observations: DataFrame, day: int,
                   settings: Settings = DEFAULT) -> DataFrame:
-    """Keys that the update of `day` created (insert) or changed (update), with old values."""
+    """Keys that the update of `day` created (insert) or changed (update), with old values.
+
+    Only keys seen on `day` can change, so the day's delta is joined to the
+    previous state keeping the delta side; the merged values follow the
+    daily merge (merge_day).
+    """
     day_obs = observations.where(F.col("dt") == F.lit(day))
-    merged = merge_state(previous, daily_delta(day_obs, settings), day, keep_previous=True)
-    had = F.col("_had_prev") == 1
+    old = previous.select(
+        *KEY, F.col("last_active_ms").alias("prev_last_active_ms"), F.col("os").alias("prev_os"),
+        F.col("is_black").alias("prev_is_black"), F.lit(True).alias("_had"),
+    )
+    new = daily_delta(day_obs, settings).select(
+        *KEY, F.col("ts_ms").alias("_new_ts"), F.col("os").alias("_new_os"),
+        F.col("is_black").alias("_new_flag"),
+    )
+    joined = new.join(old, list(KEY), "left")
+    had = F.coalesce(F.col("_had"), F.lit(False))
+    merged = joined.select(
+        *KEY, had.alias("_had"),
+        F.greatest("prev_last_active_ms", "_new_ts").alias("last_active_ms"),
+        F.greatest("prev_is_black", "_new_flag").cast("int").alias("is_black"),
+        F.coalesce("prev_os", "_new_os").alias("os"),
+        "prev_last_active_ms", F.col("prev_is_black").cast("int").alias("prev_is_black"), "prev_os",
+    )
     changed = (
         ~F.col("last_active_ms").eqNullSafe(F.col("prev_last_active_ms"))
         | ~F.col("is_black").eqNullSafe(F.col("prev_is_black"))
         | ~F.col("os").eqNullSafe(F.col("prev_os"))
     )
-    return merged.where(~had | changed).select(
+    return merged.where(~F.col("_had") | changed).select(
         *KEY,
-        F.when(had, F.lit("update")).otherwise(F.lit("insert")).alias("change"),
-        "last_active_ms", "is_black", "os",
-        F.when(had, F.col("prev_last_active_ms")).alias("prev_last_active_ms"),
-        F.when(had, F.col("prev_is_black")).alias("prev_is_black"),
+        F.when(F.col("_had"), F.lit("update")).otherwise(F.lit("insert")).alias("change"),
+        "last_active_ms", "is_black", "os", "prev_last_active_ms", "prev_is_black",
     )
 
 

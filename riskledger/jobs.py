@@ -432,7 +432,8 @@ def advance_state(spark: SparkSession, tables_dir: str, day: int | None = None,
     day = day if day is not None else _first_feed_day(spark, tables_dir)
     job = _daily_job(spark, tables_dir, out_dir, settings, "advance_state")
     previous = job.previous_state(day)
-    state = merge_day(previous, _daily_delta(observations(spark, tables_dir, day, settings), settings), day)
+    delta = _daily_delta(observations(spark, tables_dir, day, settings), settings, day)
+    state = merge_day(previous, delta, day)
     job.store.write(state, day)
     return job.store.read(day)
 

@@ -96,9 +96,14 @@ def _os_codes(settings: Settings) -> list[str]:
     return sorted(settings.mobile_os)
 
 
-def daily_delta(observations: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def daily_delta(observations: DataFrame, settings: Settings = DEFAULT,
+                day: int | None = None) -> DataFrame:
     """One row per (dt, organization, kind, entity_id): the day's latest time with its values.
 
+    With `day`, the observations must all be of that day; they are grouped by
+    the key alone, so the result is already partitioned the way the merge
+    join on the key needs it and the day is reduced with a single shuffle.
+
     The latest observation decides the OS and, under daily_flag="latest", the
     flag; equal times prefer flag 1 and then the greater OS ("ios" over
     "android"). With no time at all, flag 1 (and "ios") win if any observation
@@ -128,7 +133,8 @@ def daily_delta(observations: DataFrame, settings: Settings = DEFAULT) -> DataFr
     ]
     if settings.daily_flag == "any":
         aggs.append(F.max("is_black").alias("_any"))
-    grouped = observations.groupBy("dt", *KEY).agg(*aggs)
+    by_day = [] if day is not None else ["dt"]
+    grouped = observations.groupBy(*by_day, *KEY).agg(*aggs)
     ts = F.floor(F.col("_p") / F.lit(step))
     best = F.coalesce((F.col("_p") - ts * F.lit(step)).cast("int"), F.col("_c"))
     flag_code = F.floor(best / F.lit(width)).cast("int")
@@ -136,8 +142,9 @@ def daily_delta(observations: DataFrame, settings: Settings = DEFAULT) -> DataFr
     for i, name in enumerate(names):
         os_of = F.when(best % F.lit(width) == F.lit(i + 1), F.lit(name)).otherwise(os_of)
     flag = F.col("_any") if settings.daily_flag == "any" else flag_code
+    dt = F.lit(day).cast("int").alias("dt") if day is not None else F.col("dt")
     return grouped.select(
-        "dt", *KEY,
+        dt, *KEY,
         ts.cast("long").alias("ts_ms"),
         os_of.alias("os"),
         flag.cast("int").alias("is_black"),
@@ -210,7 +217,7 @@ def advance_state(previous: DataFrame, observations: DataFrame, day: int,
                   settings: Settings = DEFAULT) -> DataFrame:
     """Previous state plus the observations of feed day `day` give the state at `day`."""
     day_obs = observations.where(F.col("dt") == F.lit(day))
-    return merge_day(previous, daily_delta(day_obs, settings), day)
+    return merge_day(previous, daily_delta(day_obs, settings, day), day)
 
 
 def fold_days(deltas: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -267,7 +274,7 @@ def state_changes(previous: DataFrame, observations: DataFrame, day: int,
         *KEY, F.col("last_active_ms").alias("prev_last_active_ms"), F.col("os").alias("prev_os"),
         F.col("is_black").alias("prev_is_black"), F.lit(True).alias("_had"),
     )
-    new = daily_delta(day_obs, settings).select(
+    new = daily_delta(day_obs, settings, day).select(
         *KEY, F.col("ts_ms").alias("_new_ts"), F.col("os").alias("_new_os"),
         F.col("is_black").alias("_new_flag"),
     )

@@ -159,7 +159,7 @@ class DailyJob:
         parsed = self._parsed([day]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             observations = entity_observations(kept_events(parsed), self.settings)
-            state = merge_day(previous, daily_delta(observations, self.settings), day)
+            state = merge_day(previous, daily_delta(observations, self.settings, day), day)
             self.store.write(state, day)
             self.write_rejects(parsed)
         finally:

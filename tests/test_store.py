@@ -111,3 +111,16 @@ def test_advance_state_of_odd_tables_equals_union_merge(spark, data_root):
     day = jobs.feed_days(spark, tables)[0]
     delta = daily_delta(jobs.observations(spark, tables, day))
     assert_same_rows(merge_day(previous, delta, day), merge_state(previous, delta, day))
+
+
+def test_a_daily_merge_shuffles_only_the_days_reduction(spark, scratch_dir):
+    store = SnapshotStore(spark, f"{scratch_dir}/store", buckets=4)
+    rows = [(f"t{i % 3}", "smid", f"dev{i}", i, "ios", 0, 20240101) for i in range(30)]
+    store.write(spark.createDataFrame(rows, STATE_SCHEMA), 20240101)
+    obs = spark.createDataFrame(
+        [(20240102, "ae", f"t{i % 3}", "smid", f"dev{i % 50}", 1000 + i, "android", 0) for i in range(200)],
+        OBS_SCHEMA,
+    )
+    merged = merge_day(store.read(20240101), daily_delta(obs, day=20240102), 20240102)
+    assert _exchanges(merged) == 1
+    assert_same_rows(merged, merge_state(store.read(20240101), daily_delta(obs), 20240102))

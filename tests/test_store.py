@@ -114,7 +114,9 @@ def test_advance_state_of_odd_tables_equals_union_merge(spark, data_root):
 
 
 def test_a_daily_merge_shuffles_only_the_days_reduction(spark, scratch_dir):
-    store = SnapshotStore(spark, f"{scratch_dir}/store", buckets=4)
+    # Default bucket count: the session's shuffle partitions, which the day's
+    # reduction also produces, so its output lines up with the stored buckets.
+    store = SnapshotStore(spark, f"{scratch_dir}/store")
     rows = [(f"t{i % 3}", "smid", f"dev{i}", i, "ios", 0, 20240101) for i in range(30)]
     store.write(spark.createDataFrame(rows, STATE_SCHEMA), 20240101)
     obs = spark.createDataFrame(

@@ -90,3 +90,16 @@ def test_plans_stay_in_the_jvm_and_prune_snapshots(spark, small):
     assert "BroadcastHashJoin" in _plan(jobs.flag_overtime(spark, small))
     day = jobs.newest_snapshot_day(spark, small)
     assert f"EqualTo(dt,{day})" in _plan(jobs.state_as_of(spark, small))
+
+
+def test_a_report_shuffles_the_stored_state_once(spark, small):
+    state = jobs.state_as_of(spark, small)
+    day = jobs.newest_snapshot_day(spark, small)
+    report = reports.activity_report(state, day)
+    report.collect()
+    final = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The identifier-keyed exchange of the stored state runs once; the other
+    # report branch reuses it instead of scanning and shuffling again.
+    lines = final.splitlines()
+    assert sum(1 for x in lines if "REPARTITION_BY_COL" in x and "ReusedExchange" not in x) == 1
+    assert any("ReusedExchange" in x for x in lines)

@@ -37,9 +37,6 @@ from riskledger.operators.state import (
 from riskledger.operators.state import (
     rebuild_state as _rebuild_state,
 )
-from riskledger.operators.state import (
-    state_as_of as _state_as_of,
-)
 from riskledger.plans.daily import ACTIVITY_SCHEMA, RISK_SCHEMA, DailyJob
 from riskledger.session import workspace
 from riskledger.sinks.files import (

@@ -31,7 +31,6 @@ from riskledger.operators.state import (
 )
 from riskledger.operators.state import (
     flagged_entities,
-    merge_day,
     state_changes,
 )
 from riskledger.operators.state import (
@@ -430,7 +429,7 @@ def advance_state(spark: SparkSession, tables_dir: str, day: int | None = None,
     job = _daily_job(spark, tables_dir, out_dir, settings, "advance_state")
     previous = job.previous_state(day)
     delta = _daily_delta(observations(spark, tables_dir, day, settings), settings, day)
-    state = merge_day(previous, delta, day)
+    state = job.merge(previous, delta, day)
     job.store.write(state, day)
     return job.store.read(day)
 

@@ -185,7 +185,8 @@ def merge_state(previous: DataFrame, deltas: DataFrame, day: int) -> DataFrame:
     )
 
 
-def merge_day(previous: DataFrame, delta: DataFrame, day: int) -> DataFrame:
+def merge_day(previous: DataFrame, delta: DataFrame, day: int,
+              buckets: int | None = None) -> DataFrame:
     """Upsert one day's delta into a previous state, giving state at day.
 
     Same result as merge_state for a single day, for inputs that are unique
@@ -193,7 +194,10 @@ def merge_day(previous: DataFrame, delta: DataFrame, day: int) -> DataFrame:
     outer join on the key instead of a union: when `previous` is a snapshot
     stored bucketed by the key (SnapshotStore), its scan already has the
     join's partitioning, so only the day's delta is shuffled and the state,
-    by far the larger side, is read in place.
+    by far the larger side, is read in place. buckets: the bucket count of
+    such a snapshot when it may differ from the session's shuffle partitions;
+    the delta is then shuffled to match it, never the state to match the
+    delta.
     """
     old = previous.select(
         *KEY, F.col("last_active_ms").alias("_old_ts"), F.col("os").alias("_old_os"),
@@ -203,6 +207,8 @@ def merge_day(previous: DataFrame, delta: DataFrame, day: int) -> DataFrame:
         *KEY, F.col("ts_ms").alias("_new_ts"), F.col("os").alias("_new_os"),
         F.col("is_black").alias("_new_flag"),
     )
+    if buckets:
+        new = new.repartition(buckets, *KEY)
     joined = old.join(new, list(KEY), "full")
     return joined.select(
         *KEY,

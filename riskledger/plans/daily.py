@@ -93,6 +93,7 @@ class DailyJob:
         self.settings = settings
         self.store = SnapshotStore(spark, self.root)
         self._base_days = sorted(base_days) if base_days is not None else None
+        self.previous_buckets: int | None = None
 
     # ------------------------------------------------------------------ inputs
     def base_days(self) -> list[int]:
@@ -107,9 +108,10 @@ class DailyJob:
         Without allow_gap a missing previous day is an error; with it the
         newest complete snapshot before `day` is used.
         """
+        self.previous_buckets = None
         prev = shift_day(day, -1)
         if self.store.is_complete(prev):
-            return self.store.read(prev)
+            return self._stored(prev)
         if prev in self.base_days():
             return self.base_state.where(F.col("dt") == F.lit(prev))
         if not allow_gap:
@@ -120,9 +122,21 @@ class DailyJob:
         if newest is None:
             return self.base_state.limit(0)
         if stored and newest == max(stored):
-            return self.store.read(newest)
+            return self._stored(newest)
         return self.base_state.where(F.col("dt") == F.lit(newest))
 
+    def _stored(self, day: int) -> DataFrame:
+        """A stored snapshot, remembering its bucket count for the next merge."""
+        state = self.store.read(day)
+        self.previous_buckets = self.store.bucket_count(day)
+        return state
+
+    def merge(self, previous: DataFrame, delta: DataFrame, day: int) -> DataFrame:
+        """Merge a day into the previous state; a stored snapshot is never re-shuffled."""
+        buckets = self.previous_buckets
+        shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return merge_day(previous, delta, day, buckets if buckets and buckets != shuffle else None)
+
     def _parsed(self, days: Sequence[int]) -> DataFrame:
         lines = all_feed_lines(self.spark, self.tables_dir, days)
         return parse_feed_lines(lines, self.settings).select(*_PARSED_KEEP)
@@ -159,7 +173,7 @@ class DailyJob:
         parsed = self._parsed([day]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             observations = entity_observations(kept_events(parsed), self.settings)
-            state = merge_day(previous, daily_delta(observations, self.settings, day), day)
+            state = self.merge(previous, daily_delta(observations, self.settings, day), day)
             self.store.write(state, day)
             self.write_rejects(parsed)
         finally:

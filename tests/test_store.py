@@ -126,3 +126,20 @@ def test_a_daily_merge_shuffles_only_the_days_reduction(spark, scratch_dir):
     merged = merge_day(store.read(20240101), daily_delta(obs, day=20240102), 20240102)
     assert _exchanges(merged) == 1
     assert_same_rows(merged, merge_state(store.read(20240101), daily_delta(obs), 20240102))
+
+
+def test_a_snapshot_with_another_bucket_count_is_still_not_reshuffled(spark, scratch_dir):
+    # Written with 4 buckets while the session shuffles into 8 partitions.
+    store = SnapshotStore(spark, f"{scratch_dir}/store", buckets=4)
+    rows = [(f"t{i % 3}", "smid", f"dev{i}", i, "ios", 0, 20240101) for i in range(30)]
+    store.write(spark.createDataFrame(rows, STATE_SCHEMA), 20240101)
+    obs = spark.createDataFrame(
+        [(20240102, "ae", f"t{i % 3}", "smid", f"dev{i % 50}", 1000 + i, "android", 0) for i in range(200)],
+        OBS_SCHEMA,
+    )
+    previous = store.read(20240101)
+    merged = merge_day(previous, daily_delta(obs, day=20240102), 20240102,
+                       buckets=store.bucket_count(20240101))
+    # The day's reduction, then the delta to the stored bucket count; the state stays put.
+    assert _exchanges(merged) == 2
+    assert_same_rows(merged, merge_state(previous, daily_delta(obs), 20240102))

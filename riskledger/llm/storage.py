@@ -1,0 +1,15 @@
+"""Intermediate tables kept in the shared checkpoint folder, so that lost executors cost no rework."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from riskledger.session import workspace
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write df as Parquet under the session's shared checkpoint folder and continue from the copy."""
+    spark = df.sparkSession
+    path = workspace(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

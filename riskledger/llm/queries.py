@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.llm import exact_dedup, mixing, packing, quality_rules, quality_votes, token_store
+from riskledger.llm import exact_dedup, mixing, near_dedup, packing, quality_rules, quality_votes, repeated_text, token_store
 from riskledger.llm.tokens import tokenizer_file
 from riskledger.session import workspace
 
@@ -14,6 +14,11 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their three-word shingles."""
+    return near_dedup.near_components(documents(spark, tables_dir), width=3, percent=85, rows=6)
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources at weights 5, 2, 1 takes of each document."""
     return mixing.mix(documents(spark, tables_dir))
@@ -63,6 +68,11 @@ def token_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without passages of 200 bytes and more that occur elsewhere."""
+    return repeated_text.remove_repeats(documents(spark, tables_dir)).drop("kept")
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     return piece_digests(packing.pack(documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json")))

@@ -74,8 +74,9 @@ class NeighbourVotes:
         cosines = self.embed(counts) @ self.vectors.T
         k = min(self.neighbours, len(self.labels))
         nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-6) ** self.sharpness
-        return (votes * self.labels[nearest]).sum(axis=1) / votes.sum(axis=1)
+        votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-3) ** self.sharpness
+        shares = (votes * self.labels[nearest]).sum(axis=1) / votes.sum(axis=1)
+        return np.where(counts.any(axis=1), shares, self.labels.mean())
 
 
 def fit_votes(
@@ -126,8 +127,8 @@ def fit_votes(
 def score_documents(docs: DataFrame, votes: NeighbourVotes) -> DataFrame:
     """docs with a score from 0 to 1 in a column named score; higher means label 1 is likelier.
 
-    Reads the column text alone. A null or empty text is as far from every
-    neighbour and gets the share of label 1 among some of them.
+    Reads the column text alone. A null or empty text, and one of under three
+    bytes, has no neighbours and gets the share of label 1 in the sample.
     """
     shared = docs.sparkSession.sparkContext.broadcast(votes)
 

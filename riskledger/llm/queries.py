@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.llm import exact_dedup, mixing, near_dedup, packing, quality_rules, quality_votes, repeated_text, token_store
+from riskledger.llm import exact_dedup, mixing, near_dedup, packing, pseudonyms, quality_rules, quality_votes, repeated_text, token_store
 from riskledger.llm.tokens import tokenizer_file
 from riskledger.session import workspace
 
@@ -29,6 +29,11 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_groups(documents(spark, tables_dir), keep="largest")
 
 
+def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str = "change this key") -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by linked pseudonyms."""
+    return pseudonyms.pseudonymise(documents(spark, tables_dir), key)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and verdict of each document, by limits that follow its language and source."""
     return quality_rules.judge(documents(spark, tables_dir))

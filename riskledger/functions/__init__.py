@@ -1,27 +1 @@
 """Column expressions shared by the readers, the state and the reports."""
-
-from riskledger.functions.columns import (
-    clean_id,
-    date_to_yyyymmdd,
-    day_start_ms,
-    epoch_day,
-    flag_is_one,
-    integer_or_null,
-    is_blank,
-    is_placeholder,
-    truncated_integer,
-    yyyymmdd_to_date,
-)
-
-__all__ = [
-    "clean_id",
-    "date_to_yyyymmdd",
-    "day_start_ms",
-    "epoch_day",
-    "flag_is_one",
-    "integer_or_null",
-    "is_blank",
-    "is_placeholder",
-    "truncated_integer",
-    "yyyymmdd_to_date",
-]

@@ -42,6 +42,7 @@ from riskledger.sinks.files import (
     json_line,
     read_day_lines,
     read_lines,
+    read_partitioned_lines,
     read_report_csv,
     write_lines,
     write_report_csv,
@@ -86,18 +87,6 @@ def _has_state_rows(spark: SparkSession, tables_dir: str, day: int, settings: Se
     return False
 
 
-def snapshot_days(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> list[int]:
-    """Days that hold a stored snapshot (one value per day), in one scan of all days."""
-    days = None
-    for kind, name in STATE_TABLES.items():
-        df = read_table(spark, tables_dir, name)
-        ok = F.col("organization").isNotNull() & ~is_placeholder(F.col(kind_column(kind)), settings.placeholders)
-        d = df.where(ok).select("dt")
-        days = d if days is None else days.unionByName(d)
-    rows = days.distinct().collect()
-    return sorted(int(r["dt"]) for r in rows if r["dt"] is not None)
-
-
 def snapshot_day_on_or_before(spark: SparkSession, tables_dir: str, day: int,
                               settings: Settings = DEFAULT, stored: list[int] | None = None) -> int | None:
     """Newest stored snapshot day not after `day`, or None.
@@ -164,9 +153,11 @@ def _state_at(spark, tables_dir, report_date, settings=DEFAULT) -> tuple[DataFra
 
 
 def _rebuilt(spark, tables_dir, day, settings) -> tuple[DataFrame, int]:
-    day = day if day is not None else _last_feed_day(spark, tables_dir)
+    """State at `day`, reading only feed days that exist up to it."""
+    days = feed_days(spark, tables_dir)
+    day = day if day is not None else days[-1]
     snapshot, _ = _state_at(spark, tables_dir, day, settings)
-    obs = observations(spark, tables_dir, None, settings)
+    obs = observations(spark, tables_dir, [d for d in days if d <= day], settings)
     return _rebuild_state(snapshot, obs, day, settings), day
 
 
@@ -221,7 +212,7 @@ def late_event_counts(spark: SparkSession, tables_dir: str, settings: Settings =
 
 def reject_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Unparseable lines per source, arrival day and reason (blank lines ignored)."""
-    feed_bad = quality.feed_rejects(parsed_feeds(spark, tables_dir, None, settings))
+    feed_bad = quality.feed_rejects(feeds.all_feed_lines(spark, tables_dir))
     log_bad = stability.request_rejects(read_table(spark, tables_dir, "access_log"))
     return feed_bad.unionByName(log_bad)
 
@@ -409,9 +400,18 @@ def report_law_check(spark: SparkSession, tables_dir: str, report_date: int | No
 
 
 def _daily_job(spark, tables_dir, out_dir, settings=DEFAULT, job="daily") -> DailyJob:
-    root = out_dir or workspace(spark, job)
-    return DailyJob(spark, tables_dir, root, stored_state(spark, tables_dir, settings), settings,
-                    base_days=snapshot_days(spark, tables_dir, settings))
+    return daily_job(spark, tables_dir, out_dir or workspace(spark, job), settings)
+
+
+def daily_job(spark: SparkSession, tables_dir: str, root: str, settings: Settings = DEFAULT) -> DailyJob:
+    """The daily job over a folder of tables, starting from their stored snapshots and writing under root."""
+
+    def base_day(day: int) -> int | None:
+        if _has_state_rows(spark, tables_dir, day, settings):
+            return day
+        return snapshot_day_on_or_before(spark, tables_dir, day, settings)
+
+    return DailyJob(spark, tables_dir, root, stored_state(spark, tables_dir, settings), settings, base_day)
 
 
 def run_daily(spark: SparkSession, tables_dir: str, day: int | None = None,
@@ -512,6 +512,10 @@ def stability_report(spark: SparkSession, tables_dir: str, days=None, out_dir: s
     """
     flagged = stability.flag_overtime(_requests(spark, tables_dir, days),
                                       _thresholds(spark, tables_dir), settings)
+    return _written_stability(spark, flagged, out_dir, settings)
+
+
+def _written_stability(spark, flagged, out_dir, settings) -> DataFrame:
     report = stability.stability_report(flagged, settings)
     path = f"{out_dir or workspace(spark, 'stability_report')}/stability_report"
     write_report_csv(report, path, header=True)
@@ -523,6 +527,26 @@ def stability_report(spark: SparkSession, tables_dir: str, days=None, out_dir: s
     return read_report_csv(spark, path, schema, header=True)
 
 
+def stability_report_from_files(spark: SparkSession, log_path: str, timeouts_path: str,
+                                out_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """The stability report straight from raw text files.
+
+    log_path holds the access log, one request per line. timeouts_path holds
+    lines of an endpoint, a tab and its timeout; a line without a number there
+    fails the job, as two different timeouts for one endpoint do.
+    """
+    log = spark.read.text(log_path).select(F.lit(None).cast("int").alias("dt"), F.col("value").alias("line"))
+    fields = F.split("value", "\t")
+    timeout = F.get(fields, F.lit(1)).try_cast("double")
+    problem = F.concat(F.lit("no timeout in line: "), F.col("value"))
+    timeouts = spark.read.text(timeouts_path).select(
+        F.get(fields, F.lit(0)).alias("uri"),
+        F.when(timeout.isNull(), F.raise_error(problem).cast("double")).otherwise(timeout).alias("timeout"),
+    )
+    flagged = stability.flag_overtime(stability.read_requests(log), stability.read_thresholds(timeouts), settings)
+    return _written_stability(spark, flagged, out_dir, settings)
+
+
 def stability_report_by_day(spark: SparkSession, tables_dir: str,
                             settings: Settings = DEFAULT) -> DataFrame:
     """The stability report of each log day separately."""
@@ -586,8 +610,7 @@ def export_entity_jsonl(spark: SparkSession, tables_dir: str, day: int | None =
     )
     path = f"{out_dir or workspace(spark, 'entity_jsonl')}/entities"
     write_lines(lines, path, partition_by=["kind"])
-    back = spark.read.text(path)
-    return back.select("kind", F.col("value").alias("line"))
+    return read_partitioned_lines(spark, path, "kind", "string")
 
 
 def stability_report_compat(spark: SparkSession, tables_dir: str,

@@ -21,16 +21,16 @@ cuts lineage and keeps an executor loss from recomputing earlier days.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskledger.config import DEFAULT, Settings
 from riskledger.operators.observations import entity_observations
-from riskledger.operators.quality import feed_rejects
+from riskledger.operators.quality import REJECTS_SCHEMA, feed_rejects
 from riskledger.operators.reports import (
     activity_columns,
     activity_report_rows,
@@ -39,7 +39,7 @@ from riskledger.operators.reports import (
 )
 from riskledger.operators.state import daily_delta, merge_day
 from riskledger.plans.store import SnapshotStore
-from riskledger.sinks.files import CSV_EXACT
+from riskledger.sinks.files import CSV_EXACT, CSV_READ
 from riskledger.sources.feeds import all_feed_lines, kept_events, parse_feed_lines
 from riskledger.sources.tables import day_range, shift_day
 
@@ -58,13 +58,6 @@ _DELTA_SCHEMA = T.StructType([
     T.StructField("dt", T.IntegerType()),
 ])
 
-# Parser output needed after parsing: the raw line is dropped before caching.
-_PARSED_KEEP = (
-    "source", "dt", "reason", "organization", "ts_ms", "tokenid", "ip", "smid", "os", "phone",
-    "score", "proxyip", "proxy_catch_ms", "phone_black",
-)
-
-
 def _report_schema(columns: list[str]) -> T.StructType:
     fields = [T.StructField("organization", T.StringType())]
     fields += [T.StructField(c, T.LongType()) for c in columns[1:-1]]
@@ -80,27 +73,25 @@ class DailyJob:
     """Daily state and report job over raw feed tables, writing under `root`.
 
     base_state: the stored snapshots the chain starts from (long state form,
-    for example convert_state of the delivered snapshot tables); base_days,
-    when known, lists its days so they need not be computed from it.
+    for example convert_state of the delivered snapshot tables); base_day
+    finds its newest day on or before a given one, when there is a cheaper way
+    than reading the days of base_state.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str, base_state: DataFrame,
-                 settings: Settings = DEFAULT, base_days: list[int] | None = None):
+                 settings: Settings = DEFAULT, base_day: Callable[[int], int | None] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.root = root.rstrip("/")
         self.base_state = base_state
         self.settings = settings
         self.store = SnapshotStore(spark, self.root)
-        self._base_days = sorted(base_days) if base_days is not None else None
+        self.base_day = base_day or self._read_base_day
         self.previous_buckets: int | None = None
 
     # ------------------------------------------------------------------ inputs
-    def base_days(self) -> list[int]:
-        if self._base_days is None:
-            rows = self.base_state.select("dt").distinct().collect()
-            self._base_days = sorted(int(r["dt"]) for r in rows)
-        return self._base_days
+    def _read_base_day(self, day: int) -> int | None:
+        return self.base_state.where(F.col("dt") <= F.lit(day)).agg(F.max("dt")).first()[0]
 
     def previous_state(self, day: int, allow_gap: bool = False) -> DataFrame:
         """State the run of `day` starts from: the snapshot of the day before.
@@ -112,18 +103,15 @@ class DailyJob:
         prev = shift_day(day, -1)
         if self.store.is_complete(prev):
             return self._stored(prev)
-        if prev in self.base_days():
+        based = self.base_day(prev)
+        if based == prev:
             return self.base_state.where(F.col("dt") == F.lit(prev))
         if not allow_gap:
             raise SnapshotGapError(f"no snapshot for {prev}, the day before {day}")
         stored = [d for d in self.store.complete_days() if d < day]
-        based = [d for d in self.base_days() if d < day]
-        newest = max(stored + based, default=None)
-        if newest is None:
-            return self.base_state.limit(0)
-        if stored and newest == max(stored):
-            return self._stored(newest)
-        return self.base_state.where(F.col("dt") == F.lit(newest))
+        if stored and (based is None or stored[-1] >= based):
+            return self._stored(stored[-1])
+        return self.base_state.where(F.col("dt") == F.lit(based)) if based else self.base_state.limit(0)
 
     def _stored(self, day: int) -> DataFrame:
         """A stored snapshot, remembering its bucket count for the next merge."""
@@ -137,16 +125,43 @@ class DailyJob:
         shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return merge_day(previous, delta, day, buckets if buckets and buckets != shuffle else None)
 
-    def _parsed(self, days: Sequence[int]) -> DataFrame:
-        lines = all_feed_lines(self.spark, self.tables_dir, days)
-        return parse_feed_lines(lines, self.settings).select(*_PARSED_KEEP)
+    def _observations(self, days: Sequence[int]) -> DataFrame:
+        parsed = parse_feed_lines(all_feed_lines(self.spark, self.tables_dir, days), self.settings)
+        return entity_observations(kept_events(parsed), self.settings)
 
     # ----------------------------------------------------------------- outputs
-    def write_rejects(self, parsed: DataFrame) -> None:
-        rejects = feed_rejects(parsed)
-        (rejects.repartition(1).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("dt")
-         .parquet(f"{self.root}/rejects"))
+    def write_rejects(self, days: Sequence[int]) -> None:
+        """Replace the reject counts of some days, by a pass that reads no more than each line's validity.
+
+        The counts are a few rows for each day, so days that no longer have
+        any are found on the driver and emptied.
+        """
+        counts = feed_rejects(all_feed_lines(self.spark, self.tables_dir, days)).collect()
+        path = f"{self.root}/rejects"
+        if counts:
+            (self.spark.createDataFrame(counts, REJECTS_SCHEMA).repartition(1).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path))
+        none = self.spark.createDataFrame([], REJECTS_SCHEMA).drop("dt")
+        for day in set(days) - {row["dt"] for row in counts}:
+            none.write.mode("overwrite").parquet(f"{path}/dt={day}")
+
+    def _without_reports(self, days: Sequence[int]) -> list[int]:
+        """Days that lack one of their report files."""
+        found = []
+        for name in ("activity", "risk"):
+            try:
+                rows = self.spark.read.csv(f"{self.root}/reports/{name}")
+                found.append({int(r["_day"]) for r in rows.select("_day").distinct().collect()})
+            except AnalysisException:
+                return list(days)
+        return [d for d in days if d not in found[0] & found[1]]
+
+    def _invalidate(self, first: int) -> None:
+        """Before a correction: no snapshot and no report from `first` on counts as present."""
+        for day in self.store.mark_stale(first):
+            for name, schema in (("activity", ACTIVITY_SCHEMA), ("risk", RISK_SCHEMA)):
+                empty = self.spark.createDataFrame([], schema)
+                empty.write.mode("overwrite").csv(f"{self.root}/reports/{name}/_day={day}")
 
     def write_reports(self, days: Sequence[int]) -> None:
         """Activity and risk report files, one headerless CSV per report and day."""
@@ -164,34 +179,29 @@ class DailyJob:
         """Written report rows of some days, read back from their files."""
         schema = ACTIVITY_SCHEMA if name == "activity" else RISK_SCHEMA
         paths = [f"{self.root}/reports/{name}/_day={d}" for d in days]
-        return self.spark.read.schema(schema).options(**CSV_EXACT).option("header", False).csv(paths)
+        return self.spark.read.schema(schema).options(**CSV_READ).option("header", False).csv(paths)
 
     # -------------------------------------------------------------------- runs
     def run_day(self, day: int, allow_gap: bool = False) -> DataFrame:
-        """Advance the state by one arrival day; write snapshot, rejects and reports."""
+        """Advance the state by one arrival day; write snapshot, rejects and reports.
+
+        Snapshots of later days, if any, were built on the day's old state;
+        they stop counting as complete, so resume() recomputes them.
+        """
         previous = self.previous_state(day, allow_gap)
-        parsed = self._parsed([day]).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            observations = entity_observations(kept_events(parsed), self.settings)
-            state = self.merge(previous, daily_delta(observations, self.settings, day), day)
-            self.store.write(state, day)
-            self.write_rejects(parsed)
-        finally:
-            parsed.unpersist()
+        self._invalidate(day)
+        delta = daily_delta(self._observations([day]), self.settings, day)
+        self.store.write(self.merge(previous, delta, day), day)
+        self.write_rejects([day])
         self.write_reports([day])
         return self.store.read(day)
 
     def _write_deltas(self, days: Sequence[int]) -> DataFrame:
         """Daily deltas of all days in one pass, written once and read back."""
-        parsed = self._parsed(days).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            observations = entity_observations(kept_events(parsed), self.settings)
-            deltas = daily_delta(observations, self.settings)
-            path = f"{self.root}/_work/deltas"
-            deltas.write.mode("overwrite").partitionBy("dt").parquet(path)
-            self.write_rejects(parsed)
-        finally:
-            parsed.unpersist()
+        path = f"{self.root}/_work/deltas"
+        deltas = daily_delta(self._observations(days), self.settings)
+        deltas.write.mode("overwrite").partitionBy("dt").parquet(path)
+        self.write_rejects(days)
         return self.spark.read.schema(_DELTA_SCHEMA).parquet(path)
 
     def backfill(self, first: int, last: int, allow_gap: bool = False,
@@ -199,6 +209,7 @@ class DailyJob:
         """Run every day first..last in date order; returns all their snapshots."""
         days = day_range(first, last)
         previous = self.previous_state(first, allow_gap)
+        self._invalidate(first)
         deltas = self._write_deltas(days)
         marked = set(self.store.markers())
         for day in days:
@@ -214,14 +225,16 @@ class DailyJob:
 
         Days first..k that are complete (in an unbroken chain) are kept as
         they are; the first incomplete day and everything after it are
-        recomputed, replacing any partial write.
+        recomputed, replacing any partial write. Only reports that are missing
+        or belong to recomputed days are written.
         """
         days = day_range(first, last)
         done = set(self.store.complete_days())
         todo = next((i for i, d in enumerate(days) if d not in done), None)
         if todo is not None:
             self.backfill(days[todo], last, reports=False)
-        self.write_reports(days)
+        if missing := self._without_reports(days):
+            self.write_reports(missing)
         return self.store.read_days(days)
 
     def reprocess(self, first: int, last: int) -> DataFrame:

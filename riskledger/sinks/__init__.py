@@ -1,21 +1 @@
-"""Writers: report CSV files, JSON-lines exports, text extracts and tables."""
-
-from riskledger.sinks.files import (
-    json_line,
-    read_day_lines,
-    read_lines,
-    read_report_csv,
-    write_lines,
-    write_report_csv,
-    write_table,
-)
-
-__all__ = [
-    "json_line",
-    "read_day_lines",
-    "read_lines",
-    "read_report_csv",
-    "write_lines",
-    "write_report_csv",
-    "write_table",
-]
+"""Writers of report files, JSON lines and text extracts."""

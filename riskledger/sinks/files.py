@@ -16,7 +16,10 @@ from pyspark.sql import types as T
 
 # Keep values exactly: Spark's CSV writer trims blanks around values by
 # default, which would merge a tenant key "x " into "x".
-CSV_EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+# Reading back: a quoted value may hold line breaks, and a quoted empty one is
+# not NULL (only an unquoted one is, so the NULL text is one no key has).
+CSV_READ = CSV_EXACT | {"multiLine": True, "nullValue": "\u0000null", "mode": "FAILFAST"}
 
 
 def write_report_csv(df: DataFrame, path: str, header: bool = False) -> None:
@@ -27,8 +30,7 @@ def write_report_csv(df: DataFrame, path: str, header: bool = False) -> None:
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType,
                     header: bool = False) -> DataFrame:
     """Read a report file back with its declared column types."""
-    reader = spark.read.schema(schema).options(**CSV_EXACT).option("header", header)
-    return reader.option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_READ).option("header", header).csv(path)
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line", partition_by: list[str] | None = None) -> None:
@@ -36,27 +38,25 @@ def write_lines(df: DataFrame, path: str, column: str = "line", partition_by: li
     writer = df.select(*(partition_by or []), column).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.text(path)
+    writer.text(path, lineSep="\n")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """Written lines as they were; only a newline ends one."""
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def read_day_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text written with one folder per day (dt=...), as (dt, line); empty when nothing was written."""
-    back = spark.read.text(path)
-    if "dt" not in back.columns:
-        return spark.createDataFrame([], "dt int, line string")
-    return back.select(F.col("dt").cast("int").alias("dt"), F.col("value").alias("line"))
+    return read_partitioned_lines(spark, path, "dt", "int")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Parquet table, replacing any earlier write at path."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def read_partitioned_lines(spark: SparkSession, path: str, column: str, kind: str) -> DataFrame:
+    """Text written with one folder per value of column, as (column, line); may be empty."""
+    back = read_lines(spark, path)
+    if column not in back.columns:
+        return spark.createDataFrame([], f"{column} {kind}, line string")
+    return back.select(F.col(column).cast(kind).alias(column), "line")
 
 
 def json_line(fields: dict[str, object]) -> F.Column:

@@ -44,7 +44,6 @@ _TOP_SCHEMA = T.StructType(
         "organization", "org", "timestamp", "t", "step", "smid", "ip",
         "data", "features", "feature",
     )]
-    + [T.StructField("_corrupt_record", _S)]
 )
 
 # `data`: ae carries tokenId and ip, fp carries os.
@@ -109,6 +108,23 @@ def _feature(container: Column, key: str) -> Column:
     return container.getField(key)
 
 
+def _only_object(line: Column) -> Column:
+    """The line's top-level fields when it is exactly one JSON object, else NULL.
+
+    Read as an array around the line, a line with two objects has two elements,
+    and one with text after its object does not parse.
+    """
+    elements = F.from_json(
+        F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(_TOP_SCHEMA), {"allowSingleQuotes": "false"}
+    )
+    return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+
+
+def reject_reason(line: Column) -> Column:
+    """"blank" or "malformed" for lines that hold no event, else NULL."""
+    return F.when(is_blank(line), F.lit("blank")).when(_only_object(line).isNull(), F.lit("malformed"))
+
+
 def parse_feed_lines(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Parse (source, dt, file_name, line) rows into typed, rule-tagged events.
 
@@ -117,8 +133,7 @@ def parse_feed_lines(lines: DataFrame, settings: Settings = DEFAULT) -> DataFram
     numbers are accepted as JSON numbers or numeric strings.
     """
     src = F.col("source")
-    top = F.from_json(F.col("line"), _TOP_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    df = lines.select("source", "dt", "file_name", "line", top.alias("_j"))
+    df = lines.select("source", "dt", "file_name", "line", _only_object(F.col("line")).alias("_j"))
     j = F.col("_j")
 
     container_text = F.when(
@@ -152,10 +167,9 @@ def parse_feed_lines(lines: DataFrame, settings: Settings = DEFAULT) -> DataFram
     raw_smid = F.when(is_fp, j["smid"]).otherwise(_feature(f, "profile.smid"))
     raw_phone = F.when(is_ae, _feature(f, "profile.phone"))
 
-    malformed = j.isNull() | j["_corrupt_record"].isNotNull()
     reason = (
         F.when(is_blank(F.col("line")), F.lit("blank"))
-        .when(malformed, F.lit("malformed"))
+        .when(j.isNull(), F.lit("malformed"))
         .when(is_placeholder(raw_org, ph), F.lit("bad_org"))
         .when(raw_org.isin(list(settings.excluded_orgs)), F.lit("excluded_org"))
         .when(~F.coalesce(raw_os.isin(list(settings.mobile_os)), F.lit(False)), F.lit("bad_os"))

@@ -127,6 +127,13 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated spans of distinct segments that arrive sorted by anchor."""
 
+    def table(found: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*[(a, k, [{"start": s, "end": e} for s, e in spans]) for a, k, spans in found])
+        span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+        kinds = (pa.int64(), pa.int64(), pa.list_(span))
+        columns = list(columns) or [[], [], []]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["anchor", "key", "spans"])
+
     def found(held: list[tuple]) -> pa.RecordBatch:
         longest = longest_repeats([segment for *_, segment in held])
         out, at = [], 0
@@ -136,18 +143,22 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if copies > 1:  # its copy matches it from every position to the end
                 repeated[:] = True
             if spans := _spans(repeated):
-                out.append((anchor, key, [{"start": a, "end": b} for a, b in spans]))
-        columns = zip(*out) if out else ([], [], [])
-        span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-        kinds = (pa.int64(), pa.int64(), pa.list_(span))
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["anchor", "key", "spans"])
+                out.append((anchor, key, spans))
+        return table(out)
 
     rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
     held: list[tuple] = []
+    copied: list[tuple] = []
     size = 0
     for _, group in groupby(rows, key=lambda row: row[0]):
         group = list(group)
-        if len(group) == 1 and group[0][2] == 1:
+        if all(copies > 1 for _, _, copies, _ in group):  # nothing is left to find
+            copied += [(anchor, key, [(0, len(segment))]) for anchor, key, _, segment in group]
+            if len(copied) >= 10_000:
+                yield table(copied)
+                copied = []
+            continue
+        if len(group) == 1:
             continue
         held += group
         size += sum(len(row[3]) for row in group)
@@ -156,6 +167,8 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, size = [], 0
     if held:
         yield found(held)
+    if copied:
+        yield table(copied)
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,24 +207,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.sha2(text, 256).alias("digest"), text.alias("text"))
-    nodes = saved(
+    anchored = saved(
         texts.where(F.octet_length("text") >= WINDOW)
         .mapInArrow(_anchors, "digest string, starts array<long>, anchors array<long>")
-        .groupBy("digest")
-        .agg(F.count(F.lit(1)).alias("copies"), F.first(F.arrays_zip("starts", "anchors")).alias("runs"))
         .withColumn("node", F.monotonically_increasing_id()),
         "repeat-anchors",
     )
-    runs = nodes.select("node", F.explode("runs").alias("run")).select("node", "run.starts", "run.anchors")
+    # One row stands for all copies of a text.
+    nodes = anchored.groupBy("digest").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("copies"))
+    runs = anchored.select("node", F.explode(F.arrays_zip("starts", "anchors")).alias("run"))
+    runs = runs.select("node", "run.starts", "run.anchors")
     runs = runs.toDF("node", "start", "anchor")
     shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     listed = (
         runs.join(shared, "anchor")
         .groupBy("node")
         .agg(F.collect_list(F.struct("start", "anchor", (F.col("n") > MANY_SEGMENTS).alias("crowded"))).alias("runs"))
-        .join(nodes.select("node", "digest", "copies"), "node")
+        .join(nodes, "node")
     )
-    candidates = saved(texts.join(listed, "digest").dropDuplicates(["node"]), "repeat-candidates")
+    candidates = saved(texts.join(listed, "digest").dropDuplicates(["digest"]), "repeat-candidates")
 
     segments = candidates.select("node", "text", "runs").mapInArrow(
         _segments, "anchor long, node long, start long, segment binary"

@@ -102,8 +102,8 @@ def _tenant_counts(state: DataFrame, cells, name, settings: Settings) -> DataFra
 
 
 def _latest_per_identifier(state: DataFrame) -> DataFrame:
-    # dt is part of the key so that state partitioned by (dt, kind, entity_id)
-    # (as convert_state and the snapshot store deliver it) is folded in place.
+    # dt is part of the key so that state partitioned by (dt, kind, entity_id),
+    # as convert_state delivers it, is folded in place.
     ts, os = F.col("last_active_ms"), F.col("os")
     return state.groupBy("dt", "report_dt", "kind", "entity_id").agg(
         F.max(ts).alias("_t"),

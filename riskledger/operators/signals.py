@@ -6,9 +6,8 @@ IPs and test phone numbers are used everywhere. The state already holds one
 row per (tenant, kind, identifier), so the number of tenants an identifier is
 active under is a row count per identifier.
 
-The state as delivered by convert_state (and the snapshot store) is
-partitioned by (dt, kind, entity_id), so the fold below runs where the rows
-already are; an identifier has at most one row per tenant, so no identifier
+The state as delivered by convert_state is partitioned by (dt, kind,
+entity_id), so the fold below runs where the rows already are; an identifier has at most one row per tenant, so no identifier
 can skew it.
 """
 

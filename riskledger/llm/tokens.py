@@ -1,9 +1,10 @@
 """Token ids of texts, by a tokenizer file of the tokenizers library.
 
 Natural text repeats its words, so each worker keeps the ids of the pieces it
-has met. A piece is a word with the space before it; both supported kinds of
-vocabulary never merge across such a cut, so joining the pieces' ids gives
-exactly the ids of the whole text.
+has met. A piece is a word with the space before it, or a line break; the
+tokenizers' own rules always cut there, and between a word and the
+punctuation after it, so joining the pieces' ids gives exactly the ids of the
+whole text.
 """
 
 from __future__ import annotations
@@ -15,17 +16,17 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-MOST_PIECES = 600_000
+MOST_PIECES = 800_000
 _TWO_SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= )")
+_ENDINGS = frozenset(",.;:!?")
 
 
 def pieces(text: str) -> list[str]:
-    """Cut text before each single space that follows a visible character."""
-    if _TWO_SPACES.search(text):
+    """Cut text before spaces and around line breaks; where white space is longer, only before it."""
+    if "\0" in text or _TWO_SPACES.search(text):
         return _CUT.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+    return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
 
 
 class PieceTokenizer:
@@ -40,9 +41,13 @@ class PieceTokenizer:
         if len(self.known) > MOST_PIECES:
             self.known.clear()
         cut = [pieces(text) for text in texts]
-        new = list({piece for text in cut for piece in text if piece not in self.known})
+        new = {piece for text in cut for piece in text if piece not in self.known}
+        ended = {piece for piece in new if piece[-1:] in _ENDINGS and piece[-2:-1].isalpha()}
+        parts = {part for piece in ended for part in (piece[:-1], piece[-1])}
+        new = [piece for piece in (new - ended) | parts if piece not in self.known]
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, encoded))
+        self.known.update((p, self.known[p[:-1]] + self.known[p[-1]]) for p in ended)
         del encoded
         return [b"".join([self.known[piece] for piece in text]) for text in cut]
 

@@ -55,12 +55,13 @@ def read_warc(spark: SparkSession, path: str, name: str = r"([^/]+)$") -> DataFr
     in_file = Window.partitionBy("file").orderBy("order")
     before = F.coalesce(F.sum("size").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     index = F.row_number().over(in_file) - 1
-    # The separator after a range belongs to it and to the head of the next one.
+    # A separator is the end of one range and the head of the next; the last range has its end already.
+    followed = F.lead("order").over(in_file).isNotNull()
     return rows.select(
         "file",
         index.cast("long").alias("index"),
         (before + index * len(GAP + HEAD) - F.when(index > 0, len(HEAD)).otherwise(0)).alias("offset"),
-        (F.col("size") + len(GAP) + F.when(index > 0, len(HEAD)).otherwise(0)).alias("length"),
+        (F.col("size") + F.when(followed, len(GAP)).otherwise(0) + F.when(index > 0, len(HEAD)).otherwise(0)).alias("length"),
         "digest",
         "target",
     )

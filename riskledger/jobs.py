@@ -356,7 +356,7 @@ def risk_window(spark: SparkSession, tables_dir: str, report_date: int | None =
 
 def approx_activity_report(spark: SparkSession, tables_dir: str, report_date: int | None = None,
                            settings: Settings = DEFAULT) -> DataFrame:
-    """Activity report whose overall counts come from HyperLogLog sketches (no id shuffle)."""
+    """Activity report whose overall counts come from HyperLogLog sketches."""
     state, day = _state_at(spark, tables_dir, report_date, settings)
     return reports.activity_report(state, day, settings, approximate=True)
 
@@ -389,11 +389,17 @@ def risk_report_any_flag(spark: SparkSession, tables_dir: str, day: int | None =
 
 def report_law_check(spark: SparkSession, tables_dir: str, report_date: int | None = None,
                      settings: Settings = DEFAULT) -> DataFrame:
-    """Violations of the laws every correct activity and risk report keeps."""
+    """Violations of the laws every correct activity and risk report keeps.
+
+    Each law reads both reports, so they are computed once and written first.
+    """
     state, day = _state_at(spark, tables_dir, report_date, settings)
-    activity = reports.activity_report_rows(state, day, settings=settings)
-    risk = reports.risk_report_rows(state, day, settings=settings)
-    return quality.report_law_violations(activity, risk, settings.overall_label)
+    out, written = workspace(spark, "report_laws"), []
+    for name, rows_of in (("activity", reports.activity_report_rows), ("risk", reports.risk_report_rows)):
+        rows = rows_of(state, day, settings=settings)
+        rows.write.parquet(f"{out}/{name}")
+        written.append(spark.read.schema(rows.schema).parquet(f"{out}/{name}"))
+    return quality.report_law_violations(*written, settings.overall_label)
 
 
 # ----------------------------------------------------------------------------- daily runs

@@ -22,6 +22,7 @@ keeps its own row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,24 +130,23 @@ def _overall_condition(metric: str, window: str, settings: Settings, extra_days:
 def _overall_counts(state: DataFrame, cells, name, settings: Settings, extra_days: int,
                     approximate: bool) -> DataFrame:
     if approximate:
-        # One pass and no identifier shuffle: each row names the report cells it
-        # falls in, and one HyperLogLog sketch per (date, cell) merges across
-        # partitions. One sketch per group keeps the aggregation buffer small.
-        tagged = []
-        for metric, window in cells:
-            cond = _row_metric(metric)
-            start = _start(window, settings, extra_days)
-            if start is not None:
-                cond = cond & (F.col("last_active_ms") >= start)
-            tagged.append(F.when(cond, F.lit(name(metric, window))))
-        hits = F.filter(F.array(*tagged), lambda c: c.isNotNull())
-        per_cell = (
-            state.select("report_dt", "entity_id", F.explode(hits).alias("_cell"))
-            .groupBy("report_dt", "_cell")
-            .agg(F.approx_count_distinct("entity_id", settings.approx_rsd).alias("_n"))
+        # Windows contain each other, so a row counts for the narrowest one it
+        # falls in and all wider ones. One HyperLogLog sketch per kind, OS and
+        # narrowest window takes each row once; a cell merges a few sketches.
+        band = F.lit(len(WINDOWS) - 1)
+        for at in range(len(WINDOWS) - 2, -1, -1):
+            inside = F.col("last_active_ms") >= _start(WINDOWS[at], settings, extra_days)
+            band = F.when(inside, F.lit(at)).otherwise(band)
+        known_os = F.when(F.col("os").isin("android", "ios"), F.col("os"))
+        precision = max(4, min(21, math.ceil(2 * math.log2(1.04 / settings.approx_rsd))))
+        sketches = state.groupBy("report_dt", "kind", known_os.alias("os"), band.alias("_band")).agg(
+            F.hll_sketch_agg("entity_id", F.lit(precision)).alias("_ids")
         )
-        names = [name(m, w) for m, w in cells]
-        return per_cell.groupBy("report_dt").pivot("_cell", names).agg(F.first("_n"))
+        counts = []
+        for metric, window in cells:
+            part = _row_metric(metric) & (F.col("_band") <= WINDOWS.index(window))
+            counts.append(F.hll_sketch_estimate(F.hll_union_agg(F.when(part, F.col("_ids")))).alias(name(metric, window)))
+        return sketches.groupBy("report_dt").agg(*counts)
     per_id = _latest_per_identifier(state)
     aggs = [
         F.count_if(_overall_condition(m, w, settings, extra_days)).alias(name(m, w)) for m, w in cells

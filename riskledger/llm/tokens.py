@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from functools import lru_cache
 
@@ -19,7 +20,8 @@ from tokenizers import Tokenizer
 MOST_PIECES = 800_000
 _TWO_SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= )")
-_ENDINGS = frozenset(",.;:!?")
+# The apostrophe is left out: it may belong to the letters after it, as in "it's".
+_MARKS = string.punctuation.replace("'", "")
 
 
 def pieces(text: str) -> list[str]:
@@ -36,20 +38,29 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        upper = f"IT'S {' '.join(string.ascii_uppercase)}"
+        self.ignores_case = self._ids([upper]) == self._ids([upper.lower()])
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > MOST_PIECES:
-            self.known.clear()
+        known = self.known
+        if len(known) > MOST_PIECES:
+            known.clear()
+        if self.ignores_case:  # fewer different pieces; other alphabets are left to the tokenizer's own rules
+            texts = [text.lower() if text.isascii() else text for text in texts]
         cut = [pieces(text) for text in texts]
-        new = {piece for text in cut for piece in text if piece not in self.known}
-        ended = {piece for piece in new if piece[-1:] in _ENDINGS and piece[-2:-1].isalpha()}
-        parts = {part for piece in ended for part in (piece[:-1], piece[-1])}
-        new = [piece for piece in (new - ended) | parts if piece not in self.known]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, encoded))
-        self.known.update((p, self.known[p[:-1]] + self.known[p[-1]]) for p in ended)
-        del encoded
-        return [b"".join([self.known[piece] for piece in text]) for text in cut]
+        new = set().union(*cut).difference(known)
+        ended = {}
+        for piece in new:
+            word = piece.rstrip(_MARKS)
+            if word != piece and word[-1:].isalpha():
+                ended[piece] = word, piece[len(word) :]
+        alone = list(new.difference(ended).union(*ended.values()).difference(known))
+        known.update(zip(alone, self._ids(alone)))
+        known.update((piece, known[word] + known[marks]) for piece, (word, marks) in ended.items())
+        return [b"".join(map(known.__getitem__, text)) for text in cut]
 
 
 @lru_cache(maxsize=2)

@@ -40,10 +40,28 @@ class PieceTokenizer:
         self.known: dict[str, bytes] = {}
         upper = f"IT'S {' '.join(string.ascii_uppercase)}"
         self.ignores_case = self._ids([upper]) == self._ids([upper.lower()])
+        self.model = self.tokenizer.model
+        # What the model is given for the space before a word; a tokenizer may drop it or write it in its own way.
+        rules = self.tokenizer.pre_tokenizer
+        self.space = rules.pre_tokenize_str(" a")[0][0].removesuffix("a") if rules else " "
+        samples = ["Word", " Word", " tokenizers", " qzxv"]
+        self.plain_words = [self._word_ids(word) for word in samples] == self._ids(samples)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, piece: str) -> bytes:
+        """Ids of a word of ASCII letters: the rules for cutting text leave it whole, so only the model is asked."""
+        word = piece.removeprefix(" ")
+        given = word.lower() if self.ignores_case else word
+        return array("I", [t.id for t in self.model.tokenize(given if word is piece else self.space + given)]).tobytes()
+
+    def _learn(self, new: set[str]) -> None:
+        words = {p for p in new if p.isascii() and p.removeprefix(" ").isalpha()} if self.plain_words else set()
+        self.known.update((word, self._word_ids(word)) for word in words)
+        others = list(new - words)
+        self.known.update(zip(others, self._ids(others)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         known = self.known
         if len(known) > MOST_PIECES:
@@ -57,8 +75,7 @@ class PieceTokenizer:
             word = piece.rstrip(_MARKS)
             if word != piece and word[-1:].isalpha():
                 ended[piece] = word, piece[len(word) :]
-        alone = list(new.difference(ended).union(*ended.values()).difference(known))
-        known.update(zip(alone, self._ids(alone)))
+        self._learn(new.difference(ended).union(*ended.values()).difference(known))
         known.update((piece, known[word] + known[marks]) for piece, (word, marks) in ended.items())
         return [b"".join(map(known.__getitem__, text)) for text in cut]
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from riskledger.config import DEFAULT, LEGACY, LEGACY_PROXY_TTL_MS, Settings
 from riskledger.functions.columns import is_placeholder
-from riskledger.operators import quality, reports, signals, stability
+from riskledger.operators import quality, reports, retention, signals, stability
 from riskledger.operators.observations import entity_observations as _observations_of
 from riskledger.operators.state import (
     convert_state as _convert_state,
@@ -314,6 +314,14 @@ def shared_identifiers(spark: SparkSession, tables_dir: str, report_date: int |
     return signals.shared_identifiers(state, day, window, min_tenants, settings=settings)
 
 
+def retention_report(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """New devices and accounts of each feed day, and how many are active again on each later day."""
+    return retention.retention_report(
+        observations(spark, tables_dir, None, settings), stored_state(spark, tables_dir, settings),
+        _last_feed_day(spark, tables_dir), settings,
+    )
+
+
 # ----------------------------------------------------------------------------- reports
 
 

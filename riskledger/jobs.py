@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from riskledger.config import DEFAULT, LEGACY, LEGACY_PROXY_TTL_MS, Settings
 from riskledger.functions.columns import is_placeholder
-from riskledger.operators import quality, reports, retention, signals, stability
+from riskledger.operators import migration, quality, reports, retention, signals, stability
 from riskledger.operators.observations import entity_observations as _observations_of
 from riskledger.operators.state import (
     convert_state as _convert_state,
@@ -388,6 +388,18 @@ def risk_report_compat(spark: SparkSession, tables_dir: str, day: int | None = N
     return reports.risk_report(state, day, LEGACY)
 
 
+def compare_legacy_reports(spark: SparkSession, tables_dir: str, activity_csv: str, risk_csv: str,
+                           day: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Counts in an older job's two headerless report files that differ from the reports of the rebuilt state."""
+    state, day = _rebuilt(spark, tables_dir, day, settings)
+    activity = migration.count_differences(
+        read_report_csv(spark, activity_csv, ACTIVITY_SCHEMA), reports.activity_report(state, day, settings),
+        "activity", settings)
+    risk = migration.count_differences(
+        read_report_csv(spark, risk_csv, RISK_SCHEMA), reports.risk_report(state, day, settings), "risk", settings)
+    return activity.unionByName(risk)
+
+
 def risk_report_any_flag(spark: SparkSession, tables_dir: str, day: int | None = None) -> DataFrame:
     """Risk report where any flagged event of a day flags the key for that day."""
     settings = DEFAULT.with_(daily_flag="any")

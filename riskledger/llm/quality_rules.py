@@ -3,8 +3,9 @@
 Fixed rules first drop texts that are too short or mostly repeat themselves.
 For the rest, each language and source gets its own limits: quantile sketches
 of four ratios are gathered per language and source, merged where a group is
-too small to judge alone, and a document fails where a ratio lies far outside
-the middle half of its group.
+too small to judge alone, and a document fails where a ratio lies far from its
+group's median. Distances are measured on the side of the median that bad
+documents leave alone, so limits hold until they are nearly half of a group.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from riskledger.llm.storage import saved
 
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stutters"]
-#: Ratio, least width of the middle half that limits are measured in, and whether low values fail too.
+#: Ratio, least width that limits are measured in, and whether low values fail too.
 RATIOS = {
     "symbol_share": (0.005, False),
     "dup_line_share": (0.03, False),
@@ -84,11 +85,13 @@ def limits(counts: DataFrame, reach: float, least_rows: int) -> DataFrame:
     columns = []
     for name, (least_width, low_fails) in RATIOS.items():
         sketch = F.when(F.col("rows") >= least_rows, F.col(name)).otherwise(F.col(f"{name}_merged"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        width = F.greatest(high - low, F.lit(least_width)) * reach
-        columns.append((high + width).alias(f"{name}_high"))
+        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.9))
+        # Bad documents widen the side they lie on: the upper one, or for word lengths the wider one.
+        width = F.least(middle - low, high - middle) if low_fails else middle - low
+        width = F.greatest(width, F.lit(least_width)) * reach
+        columns.append((middle + width).alias(f"{name}_high"))
         if low_fails:
-            columns.append((low - width).alias(f"{name}_low"))
+            columns.append((middle - width).alias(f"{name}_low"))
     return groups.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *columns)
 
 
@@ -96,9 +99,9 @@ def judge(docs: DataFrame, reach: float = 6.0, least_rows: int = 200) -> DataFra
     """Counts and verdict for each row of docs (doc_id, text, lang, source).
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept. reach is how many widths of the middle
-    half a ratio may lie outside it; groups below least_rows use the limits of
-    their whole language. A null text counts as empty and fails; null
+    n_repeat_words, base_failed, kept. reach is how many widths a ratio may
+    lie from the median, a width being the distance from there to the outer
+    tenth; groups below least_rows use the limits of their whole language. A null text counts as empty and fails; null
     languages and sources form groups of their own.
     """
     schema = "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS)

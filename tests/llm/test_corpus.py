@@ -72,6 +72,24 @@ def test_quality_counts_and_limits(spark, odd, odd_rows):
     assert quality_rules.judge(make(spark, [])).count() == 0
 
 
+def test_quality_limits_hold_where_many_documents_are_bad(spark):
+    # Made-up junk: two of five documents of each source, bad in one way for each source.
+    junk = {
+        "symbols": lambda text: text.replace(" ", " #$* "),
+        "lines": lambda text: text + "\nRead more" * 30,
+        "stutters": lambda text: " ".join(f"{w} {w}" for w in text.split(" ")),
+        "long words": lambda text: text.replace(" w", "wwwwwwwwww w"),
+    }
+    rows = []
+    for source, spoil in junk.items():
+        for k in range(300):
+            text = words(150, len(rows)).replace(" w1", "\nw1")
+            rows.append((len(rows), spoil(text) if k % 5 < 2 else text, "en", source))
+    verdict = quality_rules.judge(make(spark, rows)).collect()
+    assert not any(row.base_failed for row in verdict)
+    assert {row.doc_id for row in verdict if row.kept} == {row[0] for row in rows if row[0] % 300 % 5 >= 2}
+
+
 def test_votes_are_right_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").withColumnRenamed("quality", "label")

@@ -4,7 +4,8 @@ Natural text repeats its words, so each worker keeps the ids of the pieces it
 has met. A piece is a word with the space before it, or a line break; the
 tokenizers' own rules always cut there, and between a word and the
 punctuation after it, so joining the pieces' ids gives exactly the ids of the
-whole text.
+whole text. Texts that hold the string of an added token, such as
+"<|endoftext|>", are encoded whole, as such a string has an id of its own.
 """
 
 from __future__ import annotations
@@ -36,7 +37,9 @@ class PieceTokenizer:
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # In any case, as lowering a text must not make such a string either.
+        self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)
         self.known: dict[str, bytes] = {}
         upper = f"IT'S {' '.join(string.ascii_uppercase)}"
         self.ignores_case = self._ids([upper]) == self._ids([upper.lower()])
@@ -63,6 +66,14 @@ class PieceTokenizer:
         self.known.update(zip(others, self._ids(others)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        whole = [k for k, text in enumerate(texts) if self.added.search(text)]
+        if whole:
+            ids = dict(zip(whole, self._ids([texts[k] for k in whole])))
+            others = iter(self._from_pieces([text for k, text in enumerate(texts) if k not in ids]))
+            return [ids[k] if k in ids else next(others) for k in range(len(texts))]
+        return self._from_pieces(texts)
+
+    def _from_pieces(self, texts: list[str]) -> list[bytes]:
         known = self.known
         if len(known) > MOST_PIECES:
             known.clear()

@@ -132,7 +132,7 @@ def encoded(content, texts, end):
     return [whole.encode(text or "", add_special_tokens=False).ids + [end] for text in texts]
 
 
-SPACES = ["a  b", " lead", "trail ", "a \n b\n\n c\t d", "it's  we'll", "x  y", "12 345 ,,, !", "\n", "   "]
+SPACES = ["a  b", " lead", "trail ", "a \n b\n\n c\t d", "it's  we'll", "x  y", "12 345 ,,, !", "\n", "   ", "one <|endoftext|> two"]
 
 
 def test_token_store_round_trip(spark, odd_rows, tokenizer, scratch_dir):

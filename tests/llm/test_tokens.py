@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from tokenizers import Tokenizer
 
 from riskledger.llm.tokens import PieceTokenizer
 
 TEXTS = [
     "", "It's A Test\n\nÉcole ABC  two  spaces", " leading Words, and words... again!!", "Tab\there\r\nand there",
-    "<|endoftext|> is ordinary text", "İstanbul K éà Größe 中文 words", "x1 1x don't we'll 'tis CamelCaseWords", "\0 a b",
+    "<|endoftext|> has its own id", "a  <|endoftext|>\n B<|startoftext|>", "<|ENDOFTEXT|> Has Not",
+    "İstanbul K éà Größe 中文 words", "x1 1x don't we'll 'tis CamelCaseWords", "\0 a b",
 ]
 
 
@@ -16,8 +18,9 @@ TEXTS = [
 def test_pieces_give_the_ids_of_whole_texts(tokenizer, name):
     encoder = PieceTokenizer(tokenizer(name))
     assert encoder.plain_words
+    plain = Tokenizer.from_str(tokenizer(name))
     whole = [
-        b"".join(i.to_bytes(4, "little") for i in encoder.tokenizer.encode(text, add_special_tokens=False).ids)
+        b"".join(i.to_bytes(4, "little") for i in plain.encode(text, add_special_tokens=False).ids)
         for text in TEXTS
     ]
     assert encoder.encode(TEXTS) == whole

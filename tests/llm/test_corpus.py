@@ -120,6 +120,38 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert values.agg(F.countDistinct("v"), F.min("v"), F.max("v")).first()[:] == (73_049, 0, 73_048)
 
 
+def test_pseudonyms_cover_other_countries_numbers(spark):
+    # Made-up or published sample numbers; those in kept fail their check or are no personal numbers.
+    values = ["+49 30 12345678", "+44 20 7946 0958", "+15551234567", "+353 1 234 5678", "3782 822463 10005", "378282246310005",
+              "6212345678900000003", "4222222222222", "DE89 3704 0044 0532 0130 00", "DE89370400440532013000",
+              "GB29 NWBK 6016 1331 9268 19", "AT61 1904 3002 3457 3201", "PL61 1090 1014 0000 0712 1981 2874",
+              "2001:db8::1", "2001:0DB8:0:0:0:0:0:1", "3/4/2020", "3.4.2020", "4111 1111 1111 1111"]
+    security_code = "4111 1111 1111 1111 124"
+    kept = ["DE88 3704 0044 0532 0130 00", "3782 822463 10006", "12:30:45", "std::add", "GB29", "13/4/2020"]
+    rows = [(k, f"see {v} BIC, ok", "en", "a") for k, v in enumerate([*values, *kept, security_code])]
+    found = [r.text[4:-8] for r in pseudonyms.pseudonymise(make(spark, rows), "key").orderBy("doc_id").collect()]
+    new = dict(zip([*values, *kept, security_code], found))
+    assert new[security_code] == new["4111 1111 1111 1111"] + " 124"
+    assert [new[v] for v in kept] == kept
+
+    def plain(text):
+        return re.sub(r"[ -]", "", text)
+
+    for value in values:
+        assert new[value] != value
+        if ":" not in value and "/" not in value and value != "3.4.2020":
+            assert re.sub(r"\d", "0", new[value]) == re.sub(r"\d", "0", value)
+        if value[0].isalpha():
+            account = plain(new[value])
+            assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+        elif value[0] != "+" and len(plain(value)) > 12 and ":" not in value:
+            digits = [int(c) for c in plain(new[value])][::-1]
+            assert sum(sum(divmod(2 * d, 10)) if k % 2 else d for k, d in enumerate(digits)) % 10 == 0
+    assert [new[v][:4].strip() for v in values[:4]] == ["+49", "+44", "+1" + new["+15551234567"][2:4], "+353"]
+    assert plain(new[values[4]]) == new[values[5]] and plain(new[values[8]]) == new[values[9]]
+    assert new["2001:db8::1"] == new["2001:0DB8:0:0:0:0:0:1"] and re.fullmatch(r"([0-9a-f]{4}:){7}[0-9a-f]{4}", new["2001:db8::1"])
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], list(range(0, 90_000, 7)), [0] * 600 + [10**7]])
 def test_elias_fano_round_trip(values):
     code = EliasFano.encode(np.array(values, dtype=np.int64))

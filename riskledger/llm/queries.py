@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.llm import exact_dedup, mixing, near_dedup, packing, pseudonyms, quality_rules, quality_votes, repeated_text, token_store
+from riskledger.llm import (
+    centroids,
+    exact_dedup,
+    languages,
+    mixing,
+    near_dedup,
+    packing,
+    phrases,
+    pseudonyms,
+    quality_rules,
+    quality_votes,
+    repeated_text,
+    token_store,
+)
 from riskledger.llm.tokens import tokenizer_file
 from riskledger.session import workspace
 
@@ -89,3 +102,21 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
     )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of all embeddings of 64 numbers, after ten rounds."""
+    return centroids.cluster_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return phrases.collocations(documents(spark, tables_dir))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from three quarters of all documents."""
+    docs = documents(spark, tables_dir)
+    tested = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = languages.identify(docs, languages.fit_languages(docs.where(~tested)))
+    return found.select("doc_id", tested.alias("held_out"), "lang_pred", "score")

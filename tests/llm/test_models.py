@@ -84,11 +84,11 @@ def test_languages_of_held_out_texts(spark):
 def test_rare_languages_are_not_preferred(spark):
     rows = [(k, " ".join(WORDS["en"]), "en", "a") for k in range(200)] + [(900, "tak nie", "pl", "a"), (901, "rarely", "en", "a")]
     model = languages.fit_languages(make(spark, rows))
-    assert model.predict("rarely")[0] == "en" and model.predict("tak")[0] == "pl"
+    assert [lang for lang, _ in model.predict(["rarely", "tak"])] == ["en", "pl"]
 
 
 def test_a_small_model_falls_back_to_letter_groups(spark):
     rows = [(k, " ".join(WORDS[lang]), lang, "a") for k, lang in enumerate(WORDS)]
     model = languages.fit_languages(make(spark, rows), most_words=0)
-    assert not model.words and model.predict("bäumen")[0] == "de"
-    assert languages.fit_languages(make(spark, [])).predict("text") == ("und", 0.0)
+    assert not model.words and model.predict(["bäumen"])[0][0] == "de"
+    assert languages.fit_languages(make(spark, [])).predict(["text"]) == [("und", 0.0)]

@@ -55,7 +55,7 @@ def _sums(df: DataFrame, partial: Callable[[pa.RecordBatch], tuple[np.ndarray, n
     names = ["key", *[f"v{k}" for k in range(width)]]
     rows = df.mapInArrow(parts, f"key long, {', '.join(f'{name} {kind}' for name in names[1:])}")
     summed = rows.groupBy("key").agg(*[F.sum(name).alias(name) for name in names[1:]])
-    return {row[0]: row[1:] for row in summed.toLocalIterator()}
+    return {row[0]: row[1:] for row in summed.collect()}
 
 
 def integer_vectors(vectors: DataFrame, width: int) -> DataFrame:
@@ -164,7 +164,7 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 8, rounds: int = 10, wid
             yield pa.RecordBatch.from_arrays(columns, ["vec_id", "cluster", "distance"])
 
     placed = saved(stored.mapInArrow(assigned, "vec_id long, cluster int, distance long"), "clusters")
-    inertia = {row[0]: row[1] for row in placed.groupBy("cluster").agg(F.sum("distance")).toLocalIterator()}
+    inertia = {row[0]: row[1] for row in placed.groupBy("cluster").agg(F.sum("distance")).collect()}
     digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
     totals = vectors.sparkSession.createDataFrame(
         [(k, inertia[k], sum(inertia.values()), digests[k]) for k in inertia],

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from riskledger.llm import exact_dedup, mixing, near_dedup, packing, quality_votes
 from riskledger.llm.queries import documents, fitted_votes
-from riskledger.llm.storage import saved
 from riskledger.llm.tokens import tokenizer_file
+from riskledger.session import saved
 
 LEAST_SCORE = 0.3
 

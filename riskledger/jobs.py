@@ -18,7 +18,20 @@ from pyspark.sql import types as T
 
 from riskledger.config import DEFAULT, LEGACY, LEGACY_PROXY_TTL_MS, Settings
 from riskledger.functions.columns import is_placeholder
-from riskledger.operators import migration, quality, reports, retention, signals, stability
+from riskledger.operators import (
+    activity_periods,
+    feed_schema,
+    flag_history,
+    latency_shifts as shifts,
+    linked_accounts,
+    migration,
+    networks,
+    quality,
+    reports,
+    retention,
+    signals,
+    stability,
+)
 from riskledger.operators.observations import entity_observations as _observations_of
 from riskledger.operators.state import (
     convert_state as _convert_state,
@@ -37,6 +50,7 @@ from riskledger.operators.state import (
     rebuild_state as _rebuild_state,
 )
 from riskledger.plans.daily import ACTIVITY_SCHEMA, RISK_SCHEMA, DailyJob
+from riskledger.plans.intake import FeedIntake
 from riskledger.session import workspace
 from riskledger.sinks.files import (
     json_line,
@@ -440,6 +454,21 @@ def daily_job(spark: SparkSession, tables_dir: str, root: str, settings: Setting
     return DailyJob(spark, tables_dir, root, stored_state(spark, tables_dir, settings), settings, base_day)
 
 
+def catch_up_from_files(spark: SparkSession, tables_dir: str, landing: str, out_dir: str,
+                        settings: Settings = DEFAULT) -> DataFrame:
+    """Take in raw feed files that landed since the last run; the state of the newest day.
+
+    Files lie in landing/<feed>/dt=yyyyMMdd/ and count once, late ones too.
+    Snapshots, both reports and reject counts of every changed day are written
+    under out_dir; the first run starts from the stored snapshot in tables_dir.
+    """
+    base = newest_snapshot_day(spark, tables_dir)
+    state = stored_state(spark, tables_dir, settings, base)
+    job = FeedIntake(spark, landing, out_dir, state, base, settings)
+    day = job.catch_up()
+    return job.store.read(day) if day else state
+
+
 def run_daily(spark: SparkSession, tables_dir: str, day: int | None = None,
               out_dir: str | None = None, allow_gap: bool = False,
               settings: Settings = DEFAULT) -> DataFrame:
@@ -649,3 +678,69 @@ def stability_report_compat(spark: SparkSession, tables_dir: str,
     """
     requests = stability.read_requests_legacy(read_table(spark, tables_dir, "access_log"))
     return stability.stability_report_legacy(requests, _thresholds(spark, tables_dir), settings)
+
+
+# ----------------------------------------------------------------------------- investigations
+
+
+def linked_account_groups(spark: SparkSession, tables_dir: str, min_days: int = 2,
+                          settings: Settings = DEFAULT) -> DataFrame:
+    """Accounts of a tenant connected through shared devices and phones, with how many of them are flagged."""
+    ae = read_ae(spark, tables_dir, None, settings)
+    events = ae.unionByName(read_captcha(spark, tables_dir, None, settings), allowMissingColumns=True)
+    return linked_accounts.linked_account_groups(events, min_days, settings)
+
+
+def write_activity_summaries(spark: SparkSession, tables_dir: str, path: str, settings: Settings = DEFAULT) -> None:
+    """Store one summary of active identifiers for each day, tenant and kind."""
+    observed = observations(spark, tables_dir, None, settings)
+    activity_periods.daily_summaries(observed).write.mode("overwrite").partitionBy("day").parquet(path)
+
+
+def activity_between(spark: SparkSession, tables_dir: str, period: tuple[int, int] = (20261102, 20261108),
+                     compared: tuple[int, int] = (20261109, 20261114), summaries: str | None = None,
+                     settings: Settings = DEFAULT) -> DataFrame:
+    """Identifiers active in a past period, in a second one and in both, from stored summaries.
+
+    summaries: folder of write_activity_summaries; without it, new ones are written first.
+    """
+    path = summaries or workspace(spark, "activity-summaries")
+    if not summaries:
+        write_activity_summaries(spark, tables_dir, path, settings)
+    stored = spark.read.schema("organization string, kind string, seen binary, day long").parquet(path)
+    return activity_periods.activity_between(stored, period, compared, settings)
+
+
+def flags_at_event(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   settings: Settings = DEFAULT) -> DataFrame:
+    """For every event, whether its account, IP and phone were already flagged when it happened.
+
+    The day of each identifier's first flag is written under out_dir.
+    """
+    base = newest_snapshot_day(spark, tables_dir)
+    events = feeds.kept_events(parsed_feeds(spark, tables_dir, None, settings))
+    snapshot = stored_state(spark, tables_dir, settings, base)
+    path = f"{out_dir or workspace(spark, 'flags_at_event')}/first_flags"
+    days = flag_history.first_flag_days(snapshot, _observations_of(events, settings), base, settings)
+    days.write.mode("overwrite").parquet(path)
+    return flag_history.flags_at_event(events, spark.read.schema(days.schema).parquet(path), base)
+
+
+def flagged_networks(spark: SparkSession, tables_dir: str, day: int | None = None, one_in: int = 50,
+                     settings: Settings = DEFAULT) -> DataFrame:
+    """The smallest networks that hold at least a one_in-th of all flagged IPs."""
+    return networks.flagged_networks(rebuild_state(spark, tables_dir, day, settings), one_in)
+
+
+def latency_shifts(spark: SparkSession, tables_dir: str, log: DataFrame | None = None) -> DataFrame:
+    """Per endpoint, the day its latency changed for good and a timeout proposed from the requests since.
+
+    log: request rows (dt, uri, cost) to use in place of the stored access log.
+    """
+    requests = log if log is not None else _requests(spark, tables_dir)
+    return shifts.latency_shifts(requests, _thresholds(spark, tables_dir).table)
+
+
+def feed_schema_history(spark: SparkSession, tables_dir: str, days=None) -> DataFrame:
+    """Keys of each feed and day with their types, and which appeared, vanished or changed type."""
+    return feed_schema.feed_schema_history(feeds.all_feed_lines(spark, tables_dir, days))

@@ -129,6 +129,10 @@ class DailyJob:
         parsed = parse_feed_lines(all_feed_lines(self.spark, self.tables_dir, days), self.settings)
         return entity_observations(kept_events(parsed), self.settings)
 
+    def count_rejects(self, days: Sequence[int]) -> DataFrame:
+        """Reject counts of some days."""
+        return feed_rejects(all_feed_lines(self.spark, self.tables_dir, days))
+
     # ----------------------------------------------------------------- outputs
     def write_rejects(self, days: Sequence[int]) -> None:
         """Replace the reject counts of some days, by a pass that reads no more than each line's validity.
@@ -136,7 +140,7 @@ class DailyJob:
         The counts are a few rows for each day, so days that no longer have
         any are found on the driver and emptied.
         """
-        counts = feed_rejects(all_feed_lines(self.spark, self.tables_dir, days)).collect()
+        counts = self.count_rejects(days).select("source", "dt", "reason", "rejects").collect()
         path = f"{self.root}/rejects"
         if counts:
             (self.spark.createDataFrame(counts, REJECTS_SCHEMA).repartition(1).write.mode("overwrite")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,3 +35,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder path for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/riskledger/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write df as Parquet under the session's shared checkpoint folder and continue from the copy."""
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -76,14 +76,15 @@ def all_feed_lines(spark: SparkSession, tables_dir: str, days: Days = None) -> D
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
-def scan_feed_files(spark: SparkSession, feed_root: str, day: int) -> DataFrame:
-    """Every raw line of one feed day stored as text files under feed_root/dt=yyyyMMdd/.
+def scan_feed_files(spark: SparkSession, feed_root: str, paths: list[str] | None = None) -> DataFrame:
+    """Every raw line of one feed stored as text files under feed_root/dt=yyyyMMdd/, or of some of the files.
 
-    Returns (dt, file_name, line) with the base name of the file each line came from.
+    Returns (dt, file_name, line): the day of the folder and the base name of
+    the file that each line came from. LF, CR and CRLF end a line.
     """
-    df = spark.read.text(f"{feed_root.rstrip('/')}/dt={day}")
+    df = spark.read.option("basePath", feed_root).text(paths or feed_root)
     return df.select(
-        F.lit(day).cast("int").alias("dt"),
+        F.col("dt").cast("int").alias("dt"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),
     )

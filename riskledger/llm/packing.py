@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from riskledger.llm.tokens import end_bytes, worker_tokenizer
+from riskledger.llm.tokens import BATCH, end_bytes, worker_tokenizer
 
 WINDOWS = 128
 PIECE = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -122,8 +122,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048)
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces), types)], names)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                rows = batch.slice(at, 64)
+            for at in range(0, batch.num_rows, BATCH):
+                rows = batch.slice(at, BATCH)
                 encoded = encoder.encode([text or "" for text in rows.column(1).to_pylist()])
                 out = [
                     piece
@@ -132,6 +132,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048)
                 ]
                 if out:
                     yield table(out)
+        encoder.forget()
         if out := list(packer.close()):
             yield table(out)
 

@@ -7,13 +7,14 @@ go on, as segments of text that hold consecutive windows. Equal segments
 collapse; the rest meet by anchor, in tasks that build a run-compressed index
 over a bounded number of bytes and read the repeated windows off it.
 
-An anchor shared by very many segments is split: each of its windows becomes
+An anchor shared by very many different segments is split: each of its windows becomes
 its own segment, and those are equal or unrelated.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -24,11 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.llm.run_index import longest_repeats
-from riskledger.llm.storage import saved
+from riskledger.session import saved
 
 WINDOW = 200
 GRAM = 64
 MANY_SEGMENTS = 4096
+HELD_SEGMENTS = 20_000
 INDEX_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -89,15 +91,21 @@ def _spans(repeated: np.ndarray) -> list[tuple[int, int]]:
     return spans
 
 
+def _segment_marks(text: bytes, starts: np.ndarray) -> list[int]:
+    """A short hash of the segment of each run, to tell how many different ones an anchor has."""
+    ends = [*starts[1:].tolist(), len(text) - WINDOW + 1]
+    return [xxhash.xxh32_intdigest(text[a : b + WINDOW - 1]) - (1 << 31) for a, b in zip(starts.tolist(), ends)]
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             rows = batch.slice(at, 500)
-            runs = [anchor_runs(text.encode()) for text in rows.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), *[pa.array([r[k] for r in runs], pa.list_(pa.int64())) for k in (0, 1)]],
-                ["digest", "starts", "anchors"],
-            )
+            texts = [text.encode() for text in rows.column(1).to_pylist()]
+            runs = [anchor_runs(text) for text in texts]
+            columns = [pa.array([r[k] for r in runs], pa.list_(kind)) for k, kind in ((0, pa.int32()), (1, pa.int64()))]
+            marks = pa.array([_segment_marks(t, r[0]) for t, r in zip(texts, runs)], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([rows.column(0), *columns, marks], ["digest", "starts", "anchors", "marks"])
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +132,26 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal segments of a task as one row with their number, so that a common passage is sent on once."""
+    names = ["anchor", "segment", "copies"]
+
+    def rows(held: Counter) -> pa.RecordBatch:
+        columns = [*zip(*held), held.values()] if held else [[], [], []]
+        kinds = (pa.int64(), pa.binary(), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, kinds)], names)
+
+    held: Counter = Counter()
+    for batch in batches:
+        held.update(zip(*[column.to_pylist() for column in batch.columns]))
+        if len(held) >= HELD_SEGMENTS:
+            yield rows(held)
+            held = Counter()
+    yield rows(held)
+
+
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated spans of distinct segments that arrive sorted by anchor."""
+    """Repeated spans of distinct segments; rows arrive sorted by anchor and key."""
 
     def table(found: list[tuple]) -> pa.RecordBatch:
         columns = zip(*[(a, k, [{"start": s, "end": e} for s, e in spans]) for a, k, spans in found])
@@ -146,7 +172,11 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out.append((anchor, key, spans))
         return table(out)
 
-    rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+    parts = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+    rows = (
+        (anchor, key, sum(copies for *_, copies in equal), segment)
+        for (anchor, key, segment), equal in groupby(parts, key=lambda row: row[:3])
+    )
     held: list[tuple] = []
     copied: list[tuple] = []
     size = 0
@@ -209,20 +239,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.sha2(text, 256).alias("digest"), text.alias("text"))
     anchored = saved(
         texts.where(F.octet_length("text") >= WINDOW)
-        .mapInArrow(_anchors, "digest string, starts array<long>, anchors array<long>")
+        .mapInArrow(_anchors, "digest string, starts array<int>, anchors array<long>, marks array<int>")
         .withColumn("node", F.monotonically_increasing_id()),
         "repeat-anchors",
     )
     # One row stands for all copies of a text.
     nodes = anchored.groupBy("digest").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("copies"))
-    runs = anchored.select("node", F.explode(F.arrays_zip("starts", "anchors")).alias("run"))
-    runs = runs.select("node", "run.starts", "run.anchors")
-    runs = runs.toDF("node", "start", "anchor")
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    distinct = anchored.join(nodes.select("node"), "node", "left_semi")
+    runs = distinct.select("node", F.inline(F.arrays_zip("starts", "anchors", "marks"))).toDF("node", "start", "anchor", "mark")
+    shared = saved(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeat-shared")
+    different = runs.join(shared.where(F.col("n") > MANY_SEGMENTS), "anchor").groupBy("anchor").agg(F.count_distinct("mark").alias("marks"))
+    crowded = different.where(F.col("marks") > MANY_SEGMENTS).select("anchor", F.lit(True).alias("crowded"))
     listed = (
-        runs.join(shared, "anchor")
+        runs.join(shared.join(crowded, "anchor", "left"), "anchor")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("start", "anchor", (F.col("n") > MANY_SEGMENTS).alias("crowded"))).alias("runs"))
+        .agg(F.collect_list(F.struct("start", "anchor", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("runs"))
         .join(nodes, "node")
     )
     candidates = saved(texts.join(listed, "digest").dropDuplicates(["digest"]), "repeat-candidates")
@@ -230,11 +261,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     segments = candidates.select("node", "text", "runs").mapInArrow(
         _segments, "anchor long, node long, start long, segment binary"
     )
-    distinct = segments.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("copies"))
+    combined = segments.select("anchor", "segment").mapInArrow(_combined, "anchor long, segment binary, copies long")
     spans = saved(
-        distinct.select("anchor", F.xxhash64("segment").alias("key"), "copies", "segment")
+        combined.select("anchor", F.xxhash64("segment").alias("key"), "segment", "copies")
         .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        .sortWithinPartitions("anchor", "key")
         .mapInArrow(_index, "anchor long, key long, spans array<struct<start: long, end: long>>"),
         "repeat-spans",
     )

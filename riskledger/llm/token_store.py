@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskledger.llm.elias_fano import EliasFano
-from riskledger.llm.tokens import end_bytes, worker_tokenizer
+from riskledger.llm.tokens import BATCH, end_bytes, worker_tokenizer
 
 SHARD = (
     "part int, shard int, part_start long, n_tokens long, first_id long, last_id long, doc_ids array<long>, "
     "ids binary, low_bits int, low binary, high binary, samples binary"
 )
-BATCH = 64
 
 
 def write_store(
@@ -65,6 +64,7 @@ def write_store(
                     if size >= shard_tokens:
                         yield close()
                         done, number, doc_ids, texts, size = done + size, number + 1, [], [], 0
+        encoder.forget()
         if texts:
             yield close()
 

@@ -1,7 +1,7 @@
 """Token ids of texts, by a tokenizer file of the tokenizers library.
 
 Natural text repeats its words, so each worker keeps the ids of the pieces it
-has met. A piece is a word with the space before it, or a line break; the
+has met lately. A piece is a word with the space before it, or a line break; the
 tokenizers' own rules always cut there, and between a word and the
 punctuation after it, so joining the pieces' ids gives exactly the ids of the
 whole text. Texts that hold the string of an added token, such as
@@ -18,7 +18,10 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-MOST_PIECES = 800_000
+# About what the pieces met lately may take, and those met before them; rare pieces are forgotten.
+MOST_BYTES = 40 << 20
+# Rows to encode together: enough to ask for a piece once for many texts.
+BATCH = 256
 _TWO_SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= )")
 # The apostrophe is left out: it may belong to the letters after it, as in "it's".
@@ -41,6 +44,9 @@ class PieceTokenizer:
         # In any case, as lowering a text must not make such a string either.
         self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
+        self.word_ends: dict[str, bool] = {}
         upper = f"IT'S {' '.join(string.ascii_uppercase)}"
         self.ignores_case = self._ids([upper]) == self._ids([upper.lower()])
         self.model = self.tokenizer.model
@@ -59,12 +65,24 @@ class PieceTokenizer:
         given = word.lower() if self.ignores_case else word
         return array("I", [t.id for t in self.model.tokenize(given if word is piece else self.space + given)]).tobytes()
 
+    def _ends_word(self, letter: str) -> bool:
+        """Whether the tokenizer still sees a letter there; a dotted capital I, say, becomes a letter and a mark."""
+        if letter not in self.word_ends:
+            rules = self.tokenizer.normalizer
+            seen = rules.normalize_str(letter) if rules else letter
+            self.word_ends[letter] = letter.isalpha() and seen[-1:].isalpha()
+        return self.word_ends[letter]
+
     def _learn(self, new: set[str]) -> None:
         words = {p for p in new if p.isascii() and p.removeprefix(" ").isalpha()} if self.plain_words else set()
         self.known.update((word, self._word_ids(word)) for word in words)
         others = list(new - words)
         self.known.update(zip(others, self._ids(others)))
 
+    def forget(self) -> None:
+        """Free the memory of pieces, as a worker between tasks should hold none."""
+        self.known, self.older, self.held = {}, {}, 0
+
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = [k for k, text in enumerate(texts) if self.added.search(text)]
         if whole:
@@ -74,17 +92,21 @@ class PieceTokenizer:
         return self._from_pieces(texts)
 
     def _from_pieces(self, texts: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > MOST_PIECES:
-            known.clear()
+        if self.held > MOST_BYTES:
+            self.older, self.known, self.held = self.known, {}, 0
+        known, older = self.known, self.older
         if self.ignores_case:  # fewer different pieces; other alphabets are left to the tokenizer's own rules
             texts = [text.lower() if text.isascii() else text for text in texts]
         cut = [pieces(text) for text in texts]
         new = set().union(*cut).difference(known)
+        self.held += 230 * len(new) + 5 * sum(map(len, new))
+        met = [piece for piece in new if piece in older]
+        known.update((piece, older[piece]) for piece in met)
+        new.difference_update(met)
         ended = {}
         for piece in new:
             word = piece.rstrip(_MARKS)
-            if word != piece and word[-1:].isalpha():
+            if word and word != piece and self._ends_word(word[-1]):
                 ended[piece] = word, piece[len(word) :]
         self._learn(new.difference(ended).union(*ended.values()).difference(known))
         known.update((piece, known[word] + known[marks]) for piece, (word, marks) in ended.items())

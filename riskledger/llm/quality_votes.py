@@ -1,8 +1,8 @@
 """Score documents by the votes of their nearest labelled neighbours.
 
-A text becomes counts of short character patterns, with letters, capitals,
-digits and symbols told apart but not the letters themselves, and of words and
-lines that repeat. Latent semantic analysis of a bounded labelled sample
+A text becomes counts of its letter groups, which tell its words apart, of
+short character patterns, where letters, capitals, digits and symbols differ
+but not the letters themselves, and of words and lines that repeat. Latent semantic analysis of a bounded labelled sample
 turns the counts into short vectors. The sample's vectors go to every task,
 where blocks of documents meet all of them in one exact cosine product.
 """
@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = 2048
+PATTERNS, GROUPS = 1022, 1024
+FEATURES = PATTERNS + GROUPS + 2
 
 # Classes of bytes: a symbol is its own class, other characters share one by kind.
 _CLASSES = np.arange(256, dtype=np.int64)
@@ -40,14 +41,19 @@ def _repeats(text: bytes) -> tuple[int, int]:
     return stuttered, again
 
 
+def _hashed_groups(c: np.ndarray, size: int) -> np.ndarray:
+    """Counts of all groups of three, dealt over size places."""
+    return np.bincount(((c[:-2] * 65_537 + c[1:-1] * 257 + c[2:]) * 40_503 >> 7) % size, minlength=size)
+
+
 def count_features(texts: list[bytes]) -> np.ndarray:
     """One row of dampened relative counts for each text, FEATURES wide."""
     out = np.zeros((len(texts), FEATURES), dtype=np.float32)
     for row, text in zip(out, texts):
         if len(text) >= 3:
-            c = _CLASSES[np.frombuffer(text, dtype=np.uint8)]
-            codes = ((c[:-2] * 65_537 + c[1:-1] * 257 + c[2:]) * 40_503 >> 7) % (FEATURES - 2)
-            row[:-2] = np.bincount(codes, minlength=FEATURES - 2)
+            letters = np.frombuffer(text.lower(), dtype=np.uint8).astype(np.int64)
+            row[:PATTERNS] = _hashed_groups(_CLASSES[np.frombuffer(text, dtype=np.uint8)], PATTERNS)
+            row[PATTERNS:-2] = _hashed_groups(letters, GROUPS) / 4  # or the language would count more than the quality
             row[-2:] = _repeats(text)
             row[-2:] *= 4
             np.sqrt(row / len(text), out=row)

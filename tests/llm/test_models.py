@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from riskledger.llm import centroids, languages
+from riskledger.llm import centroids, languages, quality_votes
 from tests.helpers import rows_of
 from tests.llm.conftest import make
 
@@ -92,3 +92,19 @@ def test_a_small_model_falls_back_to_letter_groups(spark):
     model = languages.fit_languages(make(spark, rows), most_words=0)
     assert not model.words and model.predict(["bäumen"])[0][0] == "de"
     assert languages.fit_languages(make(spark, [])).predict(["text"]) == [("und", 0.0)]
+
+
+def test_votes_match_an_exact_neighbour_search_and_see_words(spark):
+    draw = random.Random(1)
+    # Made-up labels: fluent texts of the same form, good and bad by their words alone.
+    text = lambda good: " ".join(draw.choices(WORDS["en"][:7] if good else WORDS["en"][7:], k=40))
+    rows = [(k, text(k % 2), "en", "a") for k in range(300)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, label int")
+    votes = quality_votes.fit_votes(make(spark, rows), labels)
+    found = {row.doc_id: row.score for row in quality_votes.score_documents(make(spark, rows), votes).collect()}
+    assert all((found[k] >= 0.5) == bool(k % 2) for k in range(200, 300))
+    for k in range(200, 220):
+        vector = votes.embed(quality_votes.count_features([rows[k][1].encode()]))[0]
+        near = sorted(((float(v @ vector), label) for v, label in zip(votes.vectors, votes.labels)), reverse=True)[: votes.neighbours]
+        weights = [max(c, 1e-3) ** votes.sharpness for c, _ in near]
+        assert found[k] == pytest.approx(sum(w * label for w, (_, label) in zip(weights, near)) / sum(weights), abs=1e-4)

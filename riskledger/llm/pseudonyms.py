@@ -20,7 +20,8 @@ ROUNDS = 8
 FIRST_DAY = "1900-01-01"
 DAYS = (17, 4297)  # 73,049 days from 1900 to 2099
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: Within the lengths that the format allows, and without going back, so that long runs of such characters stay cheap.
+EMAIL = r"(?<!%)[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,126}+"
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
 _GROUP = "[0-9A-Fa-f]{1,4}"
 _GROUPS = f"(?:{_GROUP}(?::{_GROUP}){{0,6}})?"
@@ -243,17 +244,16 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     later documents have to link. A null text stays null with n_replaced 0.
     A column of docs that is already named n_replaced is replaced.
     """
-    column = F.col(f"`{text}`")
-    values = F.regexp_extract_all(column, F.lit(ANY), F.lit(0))
-    found = docs.withColumn("__values", values).withColumn(
-        "__changed", F.transform("__values", lambda v: pseudonym(v, key))
-    )
+    column, taken = F.col(f"`{text}`"), {name.lower() for name in docs.columns}
+    old, new = [next(n for k in range(len(taken) + 1) if (n := name + "_" * k) not in taken) for name in ("values", "changed")]
+    found = docs.withColumn(old, F.regexp_extract_all(column, F.lit(ANY), F.lit(0)))
+    found = found.withColumn(new, F.transform(old, lambda v: pseudonym(v, key)))
     between = F.split(column, ANY)
-    changed = F.concat(F.col("__changed"), F.array(F.lit("")))
-    rebuilt = F.array_join(F.zip_with(between, changed, lambda a, b: F.concat(a, b)), "")
-    replaced = F.size(F.filter(F.arrays_zip("__values", "__changed"), lambda p: p["__values"] != p["__changed"]))
+    rebuilt = F.array_join(F.zip_with(between, F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    differs = F.zip_with(old, new, lambda a, b: a != b)
+    replaced = F.size(F.filter(differs, lambda d: d))
     return (
-        found.withColumn("n_replaced", F.coalesce(F.when(F.size("__values") > 0, replaced), F.lit(0)).cast("long"))
+        found.withColumn("n_replaced", F.coalesce(F.when(F.size(old) > 0, replaced), F.lit(0)).cast("long"))
         .withColumn(text, F.when(F.col("n_replaced") > 0, rebuilt).otherwise(column))
-        .drop("__values", "__changed")
+        .drop(old, new)
     )

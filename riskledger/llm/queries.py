@@ -42,8 +42,8 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_groups(documents(spark, tables_dir), keep="largest")
 
 
-def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str = "change this key") -> DataFrame:
-    """All documents with personal numbers, dates and addresses replaced by linked pseudonyms."""
+def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by pseudonyms linked through a secret key."""
     return pseudonyms.pseudonymise(documents(spark, tables_dir), key)
 
 

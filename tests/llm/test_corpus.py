@@ -227,3 +227,14 @@ def test_audit_finds_damaged_ranges(spark, scratch_dir):
     assert sum(len(content) for content in whole.values()) == copies[0].agg(F.sum("length")).first()[0]
     assert fixity.audit(copies[0], copies[0]).count() == 0
     assert fixity.audit(copies[0].limit(0), copies[0].limit(0)).count() == 0
+
+
+def test_pseudonyms_of_long_runs_and_own_column_names(spark):
+    # Made-up texts that would cost squared time or a deep stack if matches could be taken back.
+    runs = ["x@" + "a." * 20_000, "%41" * 350_000, "a-" * 300_000 + "@b", "1.2." * 100_000, "1:" * 200_000]
+    docs = spark.createDataFrame([(t, "v", "c") for t in [*runs, "to ann@mail.org", None]], "text string, `values` string, Changed string")
+    found = pseudonyms.pseudonymise(docs, "key").collect()
+    assert {(row["values"], row["Changed"]) for row in found} == {("v", "c")}
+    texts = [row.text for row in found]
+    assert texts[1:5] == runs[1:5] and texts[5].endswith("@example.com") and texts[6] is None
+    assert pseudonyms.pseudonymise(docs.limit(0), "key").count() == 0

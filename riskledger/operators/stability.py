@@ -246,7 +246,7 @@ def read_requests_legacy(log: DataFrame) -> DataFrame:
     cost = second_piece(F.element_at(f, -1)).try_cast("float")
     field6 = second_piece(F.try_element_at(f, F.lit(7)))
     short = F.size(f) <= 8
-    json_ok = F.get_json_object(field6, "$").isNotNull()
+    json_ok = F.get_json_object(field6, "$").startswith("{")
     organization = F.when(
         short, F.coalesce(F.get_json_object(field6, "$.organization"), F.lit("#"))
     ).otherwise(field6)
@@ -254,7 +254,9 @@ def read_requests_legacy(log: DataFrame) -> DataFrame:
         "dt", uri.alias("uri"), organization.alias("organization"), cost.alias("cost"),
         (~short | json_ok).alias("_ok"),
     )
-    return parsed.where(F.col("_ok") & F.col("uri").isNotNull() & F.col("cost").isNotNull()).drop("_ok")
+    # The legacy job took an empty value for a missing one and stopped.
+    full = (F.col("uri") != "") & (F.col("organization") != "") & F.col("cost").isNotNull()
+    return parsed.where(F.col("_ok") & full).drop("_ok")
 
 
 def stability_report_legacy(requests: DataFrame, thresholds: Thresholds,

@@ -46,6 +46,8 @@ LINES = [
     _short("/a", "t1", "33.3") + "\t",              # trailing tab
     _short("/a", "t1", "-"),                        # cost is not a number: skipped
     "health check ok",                              # not a request line
+    _short("", "t1", "1"), _long("/a", "", "1"),    # empty values: skipped
+    _short("/a", "t1", "1").replace("params={", "params=[{").replace("}", "}]"),  # no JSON object: skipped
 ]
 TIMEOUTS = [("/a", 100.0), ("/a", 100.0), ("/c", 5.0)]
 
@@ -65,11 +67,16 @@ def _legacy_expected():
         field6 = fields[6].split("=")[1]
         if len(fields) <= 8:
             try:
-                org = json.loads(field6).get("organization", "#")
+                params = json.loads(field6)
             except ValueError:
                 continue
+            if not isinstance(params, dict):
+                continue
+            org = params.get("organization", "#")
         else:
             org = field6
+        if not uri or not org:
+            continue
         rows.append((uri, org, cost))
     timeouts = {u: np.float32(t) for u, t in TIMEOUTS}
     groups = {}

@@ -245,13 +245,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     # One row stands for all copies of a text.
     nodes = anchored.groupBy("digest").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("copies"))
-    distinct = anchored.join(nodes.select("node"), "node", "left_semi")
-    runs = distinct.select("node", F.inline(F.arrays_zip("starts", "anchors", "marks"))).toDF("node", "start", "anchor", "mark")
-    shared = saved(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeat-shared")
-    different = runs.join(shared.where(F.col("n") > MANY_SEGMENTS), "anchor").groupBy("anchor").agg(F.count_distinct("mark").alias("marks"))
+    runs = anchored.select("node", "digest", F.inline(F.arrays_zip("starts", "anchors", "marks")))
+    runs = runs.toDF("node", "digest", "start", "anchor", "mark")
+    # Copies of a text repeat its places; only an anchor at different places is of use.
+    place = F.xxhash64("digest", "start")
+    places = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("a"), F.max(place).alias("b"))
+    shared = saved(places.where("a != b").select("anchor", "n"), "repeat-shared")
+    many = runs.join(shared.where(F.col("n") > MANY_SEGMENTS), "anchor")
+    different = many.groupBy("anchor").agg(F.count_distinct("mark").alias("marks"))
     crowded = different.where(F.col("marks") > MANY_SEGMENTS).select("anchor", F.lit(True).alias("crowded"))
+    shared = saved(shared.join(crowded, "anchor", "left").drop("n"), "repeat-crowded")
     listed = (
-        runs.join(shared.join(crowded, "anchor", "left"), "anchor")
+        runs.select("node", "start", "anchor")
+        .join(shared, "anchor")
         .groupBy("node")
         .agg(F.collect_list(F.struct("start", "anchor", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("runs"))
         .join(nodes, "node")

@@ -132,7 +132,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048)
                 ]
                 if out:
                     yield table(out)
-        encoder.forget()
+        encoder.rest()
         if out := list(packer.close()):
             yield table(out)
 

@@ -64,7 +64,7 @@ def write_store(
                     if size >= shard_tokens:
                         yield close()
                         done, number, doc_ids, texts, size = done + size, number + 1, [], [], 0
-        encoder.forget()
+        encoder.rest()
         if texts:
             yield close()
 

@@ -79,9 +79,9 @@ class PieceTokenizer:
         others = list(new - words)
         self.known.update(zip(others, self._ids(others)))
 
-    def forget(self) -> None:
-        """Free the memory of pieces, as a worker between tasks should hold none."""
-        self.known, self.older, self.held = {}, {}, 0
+    def rest(self) -> None:
+        """Keep only the pieces met lately, as other work may need the memory between tasks."""
+        self.older = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = [k for k, text in enumerate(texts) if self.added.search(text)]

@@ -22,6 +22,8 @@ from tokenizers import Tokenizer
 MOST_BYTES = 40 << 20
 # Rows to encode together: enough to ask for a piece once for many texts.
 BATCH = 256
+# Letters before this one are Latin, and every release of Unicode counts the same ones as letters.
+LATIN_END = 0x250
 _TWO_SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= )")
 # The apostrophe is left out: it may belong to the letters after it, as in "it's".
@@ -50,33 +52,44 @@ class PieceTokenizer:
         upper = f"IT'S {' '.join(string.ascii_uppercase)}"
         self.ignores_case = self._ids([upper]) == self._ids([upper.lower()])
         self.model = self.tokenizer.model
-        # What the model is given for the space before a word; a tokenizer may drop it or write it in its own way.
+        letters = [letter for letter in map(chr, range(ord("A"), LATIN_END)) if self._stays_letter(letter)]
+        self.latin_word = re.compile(f" ?[{''.join(letters)}]+").fullmatch
+        # How the model is given each letter and the space before a word; a tokenizer may drop or rewrite them.
         rules = self.tokenizer.pre_tokenizer
-        self.space = rules.pre_tokenize_str(" a")[0][0].removesuffix("a") if rules else " "
-        samples = ["Word", " Word", " tokenizers", " qzxv"]
-        self.plain_words = [self._word_ids(word) for word in samples] == self._ids(samples)
+        self.given = {}
+        if rules:
+            self.given = {ord(letter): "".join(part for part, _ in rules.pre_tokenize_str(letter)) for letter in letters}
+            self.given[ord(" ")] = rules.pre_tokenize_str(" a")[0][0].removesuffix("a")
+        samples = ["Word", " Word", " tokenizers", " qzxv", "Größe", " çelebração"]
+        self.plain_words = self._word_ids(samples) == self._ids(samples)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word_ids(self, piece: str) -> bytes:
-        """Ids of a word of ASCII letters: the rules for cutting text leave it whole, so only the model is asked."""
-        word = piece.removeprefix(" ")
-        given = word.lower() if self.ignores_case else word
-        return array("I", [t.id for t in self.model.tokenize(given if word is piece else self.space + given)]).tobytes()
+    def _normal(self, text: str) -> str:
+        rules = self.tokenizer.normalizer
+        return rules.normalize_str(text) if rules else text
+
+    def _stays_letter(self, letter: str) -> bool:
+        return letter.isalpha() and self._normal(letter).isalpha()
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words of Latin letters: the rules for cutting text leave them whole, so only the model is asked."""
+        tokenize = self.model.tokenize
+        given = self._normal("\0".join(words)).translate(self.given).split("\0")
+        return [array("I", [token.id for token in tokenize(word)]).tobytes() for word in given]
 
     def _ends_word(self, letter: str) -> bool:
         """Whether the tokenizer still sees a letter there; a dotted capital I, say, becomes a letter and a mark."""
         if letter not in self.word_ends:
-            rules = self.tokenizer.normalizer
-            seen = rules.normalize_str(letter) if rules else letter
-            self.word_ends[letter] = letter.isalpha() and seen[-1:].isalpha()
+            self.word_ends[letter] = letter.isalpha() and self._normal(letter)[-1:].isalpha()
         return self.word_ends[letter]
 
     def _learn(self, new: set[str]) -> None:
-        words = {p for p in new if p.isascii() and p.removeprefix(" ").isalpha()} if self.plain_words else set()
-        self.known.update((word, self._word_ids(word)) for word in words)
-        others = list(new - words)
+        words = list(filter(self.latin_word, new)) if self.plain_words else []
+        others = list(new.difference(words))
+        if words:
+            self.known.update(zip(words, self._word_ids(words)))
         self.known.update(zip(others, self._ids(others)))
 
     def rest(self) -> None:

@@ -20,6 +20,7 @@ from riskledger.config import DEFAULT, LEGACY, LEGACY_PROXY_TTL_MS, Settings
 from riskledger.functions.columns import is_placeholder
 from riskledger.operators import (
     activity_periods,
+    device_changes,
     feed_schema,
     flag_history,
     latency_shifts as shifts,
@@ -328,6 +329,15 @@ def shared_identifiers(spark: SparkSession, tables_dir: str, report_date: int |
     return signals.shared_identifiers(state, day, window, min_tenants, settings=settings)
 
 
+def rapid_device_changes(spark: SparkSession, tables_dir: str, days=None,
+                         window_ms: int = device_changes.WINDOW_MS, min_devices: int = 2,
+                         settings: Settings = DEFAULT) -> DataFrame:
+    """Accounts seen on several devices within minutes in delivered feeds; DeviceChangeStream does it as they land."""
+    columns = ["dt", "organization", "tokenid", "smid", "ts_ms"]
+    ae, captcha = (feeds.read_feed(spark, tables_dir, f, days, settings).select(*columns) for f in ("ae", "captcha"))
+    return device_changes.rapid_device_changes(ae.unionByName(captcha), window_ms, min_devices)
+
+
 def retention_report(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """New devices and accounts of each feed day, and how many are active again on each later day."""
     return retention.retention_report(

@@ -51,6 +51,7 @@ from riskledger.operators.state import (
     rebuild_state as _rebuild_state,
 )
 from riskledger.plans.daily import ACTIVITY_SCHEMA, RISK_SCHEMA, DailyJob
+from riskledger.plans.erasure import erase
 from riskledger.plans.intake import FeedIntake
 from riskledger.session import workspace
 from riskledger.sinks.files import (
@@ -249,6 +250,12 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.schema(schema).parquet(f"{out}/quarantine").select("source", "dt", "file_name", "line")
 
 
+def erase_entities(spark: SparkSession, tables_dir: str, requests: DataFrame,
+                   out_dir: str | None = None) -> DataFrame:
+    """Write all tables without the requested accounts and phones (kind, entity_id); returns the removals per day."""
+    return erase(spark, tables_dir, requests, out_dir or workspace(spark, "erased"))
+
+
 # ----------------------------------------------------------------------------- state
 
 

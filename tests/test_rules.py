@@ -16,7 +16,7 @@ from riskledger.operators import reports, stability
 from riskledger.operators.observations import entity_observations
 from riskledger.operators.state import daily_delta, merge_state
 from riskledger.plans.daily import DailyJob, SnapshotGapError
-from riskledger.sources.feeds import kept_events, parse_feed_lines
+from riskledger.sources.feeds import kept_events, parse_feed_lines, reject_reason
 from tests.helpers import by_org, feed_line, write_tables
 
 DAY = 86_400_000
@@ -333,3 +333,10 @@ def test_mean_is_exact_in_double(spark):
     flagged = stability.flag_overtime(stability.read_requests(_log(spark, lines)), thresholds)
     means = {r["organization"]: r["avg_time_consuming"] for r in stability.stability_report(flagged).collect()}
     assert means == {"A": 8388608.5, "all": 8388608.5}
+
+
+def test_a_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([("ae", 20261101, "ae-1", "{}")], "source string, dt int, file_name string, line string")
+    for df in (parse_feed_lines(lines), lines.where(reject_reason(F.col("line")).isNotNull())):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("(allowSingleQuotes,false)") == 1

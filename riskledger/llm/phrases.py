@@ -36,6 +36,8 @@ HASHED = 1 << 61
 LONGEST_HEAD_WORD = 100
 HELD_WORDS = 500_000
 HELD_PAIRS = 4_000_000
+ROW = 1 << 9  # numbers in a stored row
+ROWS_AT_ONCE = 1 << 10
 NO_LANG = "und"
 BREAK = -1
 
@@ -121,10 +123,6 @@ def _numbered(phrases: DataFrame, in_head: Column, names: list[str], step: str)
     return every, Known(head.orderBy("id").toArrow(), bits)
 
 
-def _flat(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False)
-
-
 def _runs(ids: np.ndarray) -> np.ndarray:
     """Leave out numbers without a neighbour and repeated breaks; ids starts and ends with a break."""
     gap = ids == BREAK
@@ -135,13 +133,23 @@ def _runs(ids: np.ndarray) -> np.ndarray:
     return ids[~(gap & np.concatenate([[False], gap[:-1]]))]
 
 
-def _rows_of_ids(ids: np.ndarray, size: int = 1 << 16) -> Iterator[pa.RecordBatch]:
-    """ids in rows of about size numbers, each cut at a break and with a break at both ends."""
+def _rows_of_ids(ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """ids in rows of about ROW numbers, each from one break up to before another; the last break is left out.
+
+    Spark reads thousands of rows at once, so long rows would bring a whole file into memory.
+    """
     breaks = np.flatnonzero(ids == BREAK)
-    cuts = np.unique(breaks[np.searchsorted(breaks, np.arange(0, len(ids), size)).clip(max=len(breaks) - 1)])
-    for a, b in zip(cuts, [*cuts[1:], breaks[-1]]):
-        if b > a:
-            yield pa.RecordBatch.from_arrays([pa.array([ids[a : b + 1]], pa.list_(pa.int64()))], ["ids"])
+    cuts = np.unique(np.append(breaks[np.searchsorted(breaks, np.arange(0, breaks[-1], ROW))], breaks[-1]))
+    if len(cuts) > 1:
+        rows = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids[: breaks[-1]], pa.int64()))
+        yield pa.RecordBatch.from_arrays([rows], ["ids"])
+
+
+def _ids_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The numbers of some rows at a time, with a break at both ends."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield np.append(batch.column(0).slice(k, ROWS_AT_ONCE).flatten().to_numpy(), BREAK)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,12 +216,11 @@ def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["left", "right", "f"])
 
     parts: list[np.ndarray] = []
-    for batch in batches:
-        for k in range(batch.num_rows):
-            parts.append(_flat(batch.column(0).slice(k, 1)))
-            if sum(map(len, parts)) > HELD_PAIRS:
-                yield from counted(parts)
-                parts = []
+    for ids in _ids_of_rows(batches):
+        parts.append(ids)
+        if sum(map(len, parts)) > HELD_PAIRS:
+            yield from counted(parts)
+            parts = []
     yield from counted(parts)
 
 
@@ -227,18 +234,16 @@ def _pair_ids(ids: DataFrame, known: Known) -> DataFrame:
         keys = pair_keys(left, right)
         by_key = np.argsort(keys)
         keys, left, right, number = keys[by_key], left[by_key], right[by_key], number[by_key]
-        for batch in batches:
-            for k in range(batch.num_rows):
-                a = _flat(batch.column(0).slice(k, 1))
-                out = np.full(len(a), BREAK)
-                places = np.flatnonzero((a[:-1] != BREAK) & (a[1:] != BREAK))
-                key = pair_keys(a[places], a[places + 1])
-                out[places] = np.where(known.may_hold(key), key, BREAK)
-                if len(keys):
-                    at = np.searchsorted(keys, key).clip(max=len(keys) - 1)
-                    same = (left[at] == a[places]) & (right[at] == a[places + 1])
-                    out[places[same]] = number[at[same]]
-                yield from _rows_of_ids(_runs(out))
+        for a in _ids_of_rows(batches):
+            out = np.full(len(a), BREAK)
+            places = np.flatnonzero((a[:-1] != BREAK) & (a[1:] != BREAK))
+            key = pair_keys(a[places], a[places + 1])
+            out[places] = np.where(known.may_hold(key), key, BREAK)
+            if len(keys):
+                at = np.searchsorted(keys, key).clip(max=len(keys) - 1)
+                same = (left[at] == a[places]) & (right[at] == a[places + 1])
+                out[places[same]] = number[at[same]]
+            yield from _rows_of_ids(_runs(out))
 
     return ids.mapInArrow(numbered, "ids array<long>")
 

@@ -74,6 +74,14 @@ def test_pairs_are_counted_in_dense_and_sparse_tiles(monkeypatch):
     assert found == Counter(zip(left.tolist(), right.tolist()))
 
 
+def test_numbers_are_kept_in_short_rows():
+    ids = np.arange(100_000)
+    ids[::7] = ids[-1] = phrases.BREAK
+    rows = list(phrases._rows_of_ids(ids))
+    assert max(len(row) for batch in rows for row in batch.column(0)) < phrases.ROW + 7
+    assert phrases._runs(np.concatenate([*phrases._ids_of_rows(iter(rows))])).tolist() == ids.tolist()
+
+
 def test_scores_of_large_counts_are_exact(spark, monkeypatch):
     a, l, r, n = 7_000_000_000_001, 8_000_000_000_003, 9_000_000_000_007, 9_999_999_999_999
     totals = spark.createDataFrame([("en", n)], "lang string, n long")

@@ -8,6 +8,8 @@ follows the number of different latencies and not that of the requests.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,13 +35,19 @@ def latency_shifts(
     smallest latency that at most one request in a hundred after it exceeds.
     """
     counts = saved(requests.groupBy("uri", "dt", "cost").agg(F.count(F.lit(1)).alias("n")), "latencies")
-    days = counts.select("uri", "dt").distinct()
-    first = days.groupBy("uri").agg(F.min("dt").alias("first"))
-    splits = days.join(first, "uri").where(F.col("dt") > F.col("first")).select("uri", F.col("dt").alias("split"))
-    after = F.col("dt") >= F.col("split")
-    sides = counts.join(splits, "uri").groupBy("uri", "split", "cost").agg(
-        F.sum(F.when(~after, F.col("n")).otherwise(0)).alias("a"), F.sum(F.when(after, F.col("n")).otherwise(0)).alias("b")
-    )
+    first = counts.groupBy("uri").agg(F.min("dt").alias("first"), F.collect_set("dt").alias("splits"))
+    by_cost = counts.groupBy("uri", "cost").agg(F.collect_list(F.struct("dt", "n")).alias("days"))
+    splits = by_cost.join(first, "uri").select("uri", "first", "cost", "days", F.explode("splits").alias("split"))
+
+    def requests_where(side: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.filter("days", side), F.lit(0).cast("long"), lambda total, day: total + day["n"])
+
+    # Dealt by split as well, or one task would sort a busy endpoint's latencies once for each of its days.
+    sides = splits.where(F.col("split") > F.col("first")).select(
+        "uri", "split", "cost",
+        requests_where(lambda day: day["dt"] < F.col("split")).alias("a"),
+        requests_where(lambda day: day["dt"] >= F.col("split")).alias("b"),
+    ).repartition("uri", "split")
     group = Window.partitionBy("uri", "split")
     cheaper = group.orderBy("cost")
     shares = sides.select(
@@ -50,7 +58,7 @@ def latency_shifts(
     score = F.col("gap") * F.sqrt(F.col("n") * F.col("m") / (F.col("n") + F.col("m")))
     best = gaps.groupBy("uri").agg(F.max(F.struct(score.alias("score"), (-F.col("split")).alias("day"), "gap")).alias("best"))
     shifted = (F.col("best.score") > least_score) & (F.col("best.gap") >= least_gap)
-    shifts = first.join(best, "uri", "left").select("uri", F.when(shifted, -F.col("best.day")).alias("shift_dt"))
+    shifts = first.select("uri").join(best, "uri", "left").select("uri", F.when(shifted, -F.col("best.day")).alias("shift_dt"))
 
     part = F.coalesce(F.col("dt") >= F.col("shift_dt"), F.lit(True)).alias("after")
     sums = counts.join(shifts, "uri").groupBy("uri", "shift_dt", part, "cost").agg(F.sum("n").alias("n"))

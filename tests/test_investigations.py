@@ -10,6 +10,7 @@ import json
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -225,3 +226,9 @@ def test_feed_keys_of_each_day(spark):
         ("ae", 4, "/c", None, "array", 0, "vanished"): 1,
         ("ae", 4, "/", "object", None, 1, "appeared"): 1,
     })
+
+
+def test_a_busy_endpoint_is_dealt_by_day(spark):
+    requests = spark.range(300).selectExpr("int(20261101 + id % 3) dt", "'/busy' uri", "double(id % 50) cost")
+    found = latency_shifts.latency_shifts(requests, spark.createDataFrame([("/busy", 10.0)], "uri string, timeout double"))
+    assert re.search(r"hashpartitioning\(uri#\d+, split#\d+", found._jdf.queryExecution().executedPlan().toString())

@@ -136,3 +136,11 @@ def test_law_checker_passes_a_correct_report_and_flags_a_tampered_one(spark):
     assert ("activity", "t1", "window_order", "i_smid_cnt_per_org") in found
     assert ("activity", "t1", "tenant_le_overall", col) in found
     assert all(org == "t1" or law == "overall_le_sum" for _, org, law, _ in found)
+
+
+def test_both_legacy_reports_read_one_rebuilt_state(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    activity, risk = jobs.legacy_reports(spark, tables)
+    assert activity.inputFiles() and set(activity.inputFiles()) == set(risk.inputFiles())
+    assert not any("_lines" in path for path in activity.inputFiles())
+    assert rows_of(activity) == rows_of(jobs.activity_report_compat(spark, tables))

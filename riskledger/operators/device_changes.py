@@ -1,9 +1,10 @@
 """Accounts seen on several devices within minutes, a sign of a takeover.
 
-Time is dealt into spans twice as long as the search window, each starting
-one window after the last. A sighting belongs to two spans, and the later half
-of a span has all it needs within it. So an account's history is never
-gathered as a whole, neither in one task nor in a stream's memory.
+Time is dealt into spans of a few search windows, and each span begins with
+the last window of the one before. Most sightings so belong to one span only,
+and all of a span but its first window has what it needs within it. So an
+account's history is never gathered as a whole, neither in one task nor in a
+stream's memory.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from riskledger.functions.columns import yyyymmdd_to_date
 
 WINDOW_MS = 600_000
+# A span starts so many windows after the one before it, and is one window longer than that.
+WINDOWS_A_SPAN = 6
 DAY_MS = 86_400_000
 # Events older than this many days at their arrival, or further ahead, do not count.
 DAYS_BACK, DAYS_AHEAD = 7, 2
@@ -30,12 +33,14 @@ def timely_sightings(events: DataFrame) -> DataFrame:
 
 
 def _spans(ts_ms: Column, window_ms: int) -> Column:
-    own = ts_ms - F.pmod(ts_ms, F.lit(window_ms))
-    return F.array(own - window_ms, own)
+    step = WINDOWS_A_SPAN * window_ms
+    into = F.pmod(ts_ms, F.lit(step))
+    own = ts_ms - into
+    return F.when(into < window_ms, F.array(own - step, own)).otherwise(F.array(own))
 
 
 def rapid_changes_in_spans(sightings: DataFrame, window_ms: int, min_devices: int) -> DataFrame:
-    """Rows of the later half of each span with at least min_devices devices in the window_ms before them.
+    """Rows after the first window of each span with at least min_devices devices in the window_ms before them.
 
     sightings holds organization, tokenid, span_ms (the span's start), smid and
     ts_ms, each once. A device counts from a sighting until the window has
@@ -53,7 +58,8 @@ def rapid_changes_in_spans(sightings: DataFrame, window_ms: int, min_devices: in
     return (
         moments.withColumn("devices", F.sum("change").over(so_far))
         .where((F.col("seen") == 1) & (F.col("devices") >= min_devices))
-        .where(F.col("at").between(F.col("span_ms") + window_ms, F.col("span_ms") + 2 * window_ms - 1))
+        .where(F.col("at").between(
+            F.col("span_ms") + window_ms, F.col("span_ms") + (WINDOWS_A_SPAN + 1) * window_ms - 1))
         .select("organization", "tokenid", F.col("at").alias("ts_ms"), "devices")
     )
 

@@ -19,6 +19,7 @@ from riskledger.operators.device_changes import (
     DAYS_AHEAD,
     DAYS_BACK,
     WINDOW_MS,
+    WINDOWS_A_SPAN,
     rapid_changes_in_spans,
     timely_sightings,
 )
@@ -53,7 +54,9 @@ class DeviceChangeStream:
         return seen.withColumn("time", F.timestamp_millis("ts_ms")).withWatermark("time", f"{kept_days} days")
 
     def _write_alerts(self, spans: DataFrame, batch_id: int) -> None:
-        sightings = spans.select(
+        # Most spans hold too few devices for any alert, and go no further.
+        several = spans.where(F.size(F.array_distinct("seen.smid")) >= self.min_devices)
+        sightings = several.select(
             "organization", "tokenid", F.unix_millis("span.start").alias("span_ms"), F.inline("seen"))
         alerts = rapid_changes_in_spans(sightings, self.window_ms, self.min_devices)
         alerts.write.mode("overwrite").parquet(f"{self.root}/alerts/batch={batch_id}")
@@ -64,7 +67,8 @@ class DeviceChangeStream:
         seen = feeds[0]
         for feed in feeds[1:]:
             seen = seen.unionByName(feed)
-        span = F.window("time", f"{2 * self.window_ms} milliseconds", f"{self.window_ms} milliseconds")
+        step = WINDOWS_A_SPAN * self.window_ms
+        span = F.window("time", f"{step + self.window_ms} milliseconds", f"{step} milliseconds")
         spans = seen.groupBy("organization", "tokenid", span.alias("span")).agg(
             F.collect_set(F.struct("smid", "ts_ms")).alias("seen"))
         query = (

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import random
 
-from riskledger.operators.device_changes import rapid_device_changes
+from pyspark.sql import functions as F
+
+from riskledger.operators.device_changes import WINDOW_MS, WINDOWS_A_SPAN, _spans, rapid_device_changes
 from riskledger.streaming.devices import DeviceChangeStream
 from tests.helpers import rows_of
 
@@ -75,3 +77,9 @@ def test_stream_with_restart_equals_plain_search(spark, scratch_dir):
     assert found == _searched(events, 600_000, 2)
     job.run()
     assert rows_of(job.alerts()) == rows_of(spark.createDataFrame(found, job.alerts().schema))
+
+
+def test_most_sightings_belong_to_one_span(spark):
+    times = spark.range(START, START + 2 * WINDOWS_A_SPAN * WINDOW_MS, 60_000).withColumnRenamed("id", "ts_ms")
+    spans = times.select(F.size(_spans(F.col("ts_ms"), WINDOW_MS)).alias("n")).groupBy("n").count()
+    assert dict(map(tuple, spans.collect())) == {1: 2 * (WINDOWS_A_SPAN - 1) * 10, 2: 2 * 10}

@@ -340,3 +340,16 @@ def test_a_line_is_parsed_once(spark):
     for df in (parse_feed_lines(lines), lines.where(reject_reason(F.col("line")).isNotNull())):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("(allowSingleQuotes,false)") == 1
+
+
+def test_containers_in_place_as_text_and_of_other_types(spark):
+    """Made-up lines: a container counts as an object or as its text, anything else only blanks its fields."""
+    import json
+
+    whole = {"profile.smid": "d", "profile.smid_os": "ios"}
+    given = [whole, json.dumps(whole), 5, "x", [whole], None]
+    lines = [json.dumps({"organization": "o", "features": f, "data": {"tokenId": str(n)}}) for n, f in enumerate(given)]
+    rows = [("ae", 20261101, "ae-1", line) for line in lines]
+    parsed = parse_feed_lines(spark.createDataFrame(rows, "source string, dt int, file_name string, line string"))
+    found = sorted(map(tuple, parsed.select("tokenid", "reason", F.coalesce("smid", F.lit("-"))).collect()))
+    assert found == [(str(n), "kept", "d") if n < 2 else (str(n), "bad_os", "-") for n in range(len(given))]

@@ -118,15 +118,20 @@ def fit_votes(
     if not len(rows):
         raise ValueError("no labelled documents to fit on")
     rows = rows.sort_values(["doc_id", "counts"])
-    counts = np.frombuffer(b"".join(rows["counts"]), dtype="f2").reshape(len(rows), FEATURES).astype(np.float32)
+    counts = np.frombuffer(b"".join(rows.pop("counts")), dtype="f2").reshape(len(rows), FEATURES)
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = counts * weights
+    # A few rows at a time are widened, so that the driver needs little memory besides the matrix below.
+    blocks = [counts[at : at + 500] for at in range(0, len(counts), 500)]
     # Right singular vectors by way of the small square matrix of feature products.
-    _, axes = np.linalg.eigh(weighted.T.astype(np.float64) @ weighted)
+    products = np.zeros((FEATURES, FEATURES))
+    for block in blocks:
+        weighted = (block.astype(np.float32) * weights).astype(np.float64)
+        products += weighted.T @ weighted
+    _, axes = np.linalg.eigh(products)
     projection = np.ascontiguousarray(axes[:, ::-1][:, :dimensions]).astype(np.float32)
     votes = NeighbourVotes(weights, projection, np.zeros((0, dimensions), "f4"), np.zeros(0), neighbours, sharpness)
     return NeighbourVotes(
-        weights, projection, votes.embed(counts), rows["label"].to_numpy(dtype=np.float32), neighbours, sharpness
+        weights, projection, np.concatenate([votes.embed(block.astype(np.float32)) for block in blocks]), rows["label"].to_numpy(dtype=np.float32), neighbours, sharpness
     )
 
 

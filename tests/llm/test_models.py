@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -108,3 +109,12 @@ def test_votes_match_an_exact_neighbour_search_and_see_words(spark):
         near = sorted(((float(v @ vector), label) for v, label in zip(votes.vectors, votes.labels)), reverse=True)[: votes.neighbours]
         weights = [max(c, 1e-3) ** votes.sharpness for c, _ in near]
         assert found[k] == pytest.approx(sum(w * label for w, (_, label) in zip(weights, near)) / sum(weights), abs=1e-4)
+
+
+def test_fitting_needs_little_driver_memory(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat(sha2(string(id), 256), 3) text", "int(id % 2) label")
+    tracemalloc.start()
+    quality_votes.fit_votes(docs.select("doc_id", "text"), docs.select("doc_id", "label"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6

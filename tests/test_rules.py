@@ -342,6 +342,15 @@ def test_a_line_is_parsed_once(spark):
         assert plan.count("(allowSingleQuotes,false)") == 1
 
 
+def test_window_starts_are_not_worked_out_for_each_column(spark):
+    rows = [("A", "smid", "d1", TODAY - back * DAY, "ios", 0, day) for back, day in ((0, D), (3, D + 1), (20, D + 2))]
+    series = reports.activity_report_series(_state(spark, rows), [D, D + 1, D + 2])
+    assert series._jdf.queryExecution().optimizedPlan().toString().count("make_timestamp_ltz") <= 6
+    found = {r["date"]: r for r in series.where("organization = 'A'").collect()}
+    counts = {day: _cells(found[day], reports.activity_column, ["ios"])["ios"] for day in found}
+    assert counts == {D: (1, 1, 1, 1), D + 1: (0, 1, 1, 1), D + 2: (0, 0, 1, 1)}
+
+
 def test_containers_in_place_as_text_and_of_other_types(spark):
     """Made-up lines: a container counts as an object or as its text, anything else only blanks its fields."""
     import json

@@ -6,6 +6,7 @@ All identifiers, tenants and events below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -351,6 +352,19 @@ def test_window_starts_are_not_worked_out_for_each_column(spark):
     assert counts == {D: (1, 1, 1, 1), D + 1: (0, 1, 1, 1), D + 2: (0, 0, 1, 1)}
 
 
+def test_usual_times_are_reduced_as_whole_numbers_and_extreme_ones_exactly(spark):
+    top, low = 2**63 - 1, -2**63
+    seen = {"near": [(TODAY, 0), (TODAY - 1, 1)], "high": [(TODAY, 0), (top - 1, 1), (top, 0)],
+            "low": [(low, 1)], "both": [(low, 1), (-5, 0)]}
+    rows = [(D, "A", "tokenid", key, ts, None, flag) for key, events in seen.items() for ts, flag in events]
+    obs = spark.createDataFrame(rows, "dt int, organization string, kind string, entity_id string, ts_ms long, "
+                                      "os string, is_black int")
+    delta = daily_delta(obs)
+    assert {r["entity_id"]: (r["ts_ms"], r["is_black"]) for r in delta.collect()} == {
+        "near": (TODAY, 0), "high": (top, 0), "low": (low, 1), "both": (-5, 0)}
+    assert re.search(r"_p#\d+L", delta._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_containers_in_place_as_text_and_of_other_types(spark):
     """Made-up lines: a container counts as an object or as its text, anything else only blanks its fields."""
     import json

@@ -317,6 +317,14 @@ def test_log_fields_with_equals_and_trailing_tab(spark):
     assert got == {"ok": ("/a", "A", 5.0), "bad_cost": ("/a", "A", None)}
 
 
+def test_field_values_are_cut_without_a_search_pattern(spark):
+    # A made-up line whose path holds '=' and letters of several bytes.
+    line = 't\tINFO\tgw\tid\treqUri=/é=ü=\tstatus=200\tparams={"organization":"Ä=1","os":"ios"}\tcost=5'
+    requests = stability.read_requests(spark.createDataFrame([(D, line)], "dt int, line string"))
+    assert [tuple(r) for r in requests.collect()] == [(D, "/é=ü=", "Ä=1", 5.0)]
+    assert "regexp_extract" not in requests._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_conflicting_timeouts_fail(spark):
     t = spark.createDataFrame([("/a", 1.0), ("/a", 1.0), ("/a", 2.0)], "uri string, timeout double")
     with pytest.raises(ValueError, match="conflicting"):
